@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsight.operators import cleaning, features
+from hubsight.operators import cleaning, features, quality, reports
+from hubsight.session import new_work_path
 from hubsight.sources.tables import read_table
 
 
@@ -21,16 +22,31 @@ def raw_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_raw")
 
 
+def materialise(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared work folder and read it back.
+
+    Cleaning needs several passes over the raw rows (quantiles, base-year
+    ratios and shares), and every later table reads the cleaned rows more
+    than once.  Writing the intermediate table computes it once (one job,
+    unlike ``checkpoint()``, which computes twice without a cache), survives
+    the loss of an executor, and keeps the plans of later steps short.
+    """
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_activity(raw_activity(spark, data_dir))
+    return materialise(spark, cleaning.clean_activity(raw_activity(spark, data_dir)), "clean_activity")
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.hub_year_features(cleaned(spark, data_dir))
+    return materialise(spark, features.hub_year_features(cleaned(spark, data_dir)), "hub_year_features")
 
 
 def _trimmed_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_calendar(cleaning.quantile_trim(raw_activity(spark, data_dir)))
+    return materialise(spark, cleaning.with_calendar(cleaning.quantile_trim(raw_activity(spark, data_dir))),
+                       "trimmed_activity")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -116,4 +132,73 @@ def year_averages_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.year_averages_row(features_table(spark, data_dir))
 
 
+# ----------------------------------------------------------------- reports
+
+def volunteer_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.volunteer_box_summary(features_table(spark, data_dir))
+
+
+def growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.growth_leaders(features.hub_features_with_growth(features_table(spark, data_dir)))
+
+
+def top_volunteer_hubs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_volunteer_hubs_history(features_table(spark, data_dir))
+
+
+def weekly_participant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_participant_profile(cleaned(spark, data_dir))
+
+
+def weekly_heatmap_child(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_heatmap(reports.weekly_participant_profile(cleaned(spark, data_dir)), "child")
+
+
+def weekly_heatmap_adult(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_heatmap(reports.weekly_participant_profile(cleaned(spark, data_dir)), "adult")
+
+
+def duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duration_profile(cleaned(spark, data_dir))
+
+
+def start_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.start_hour_profile(cleaned(spark, data_dir))
+
+
+def monthly_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_activity_trend(cleaned(spark, data_dir))
+
+
+def volunteer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.volunteer_totals(cleaned(spark, data_dir))
+
+
+# ----------------------------------------------------------------- quality
+
+def dedupe_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.latest_activity_rows(raw_activity(spark, data_dir)).select(
+        "activity_id", "hub_random_id", "last_modified_at", "child_participants")
+
+
+def programme_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.programme_catalog(raw_activity(spark, data_dir))
+
+
+def activity_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.activity_quality_report(raw_activity(spark, data_dir))
+
+
+def term_from_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.term_from_calendar(raw_activity(spark, data_dir), read_table(spark, data_dir, "term_dates"))
+
+
+def approx_participant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_participant_quantiles(raw_activity(spark, data_dir))
+
+
+def approx_distinct_hubs_per_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_distinct_hubs_per_programme(raw_activity(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
