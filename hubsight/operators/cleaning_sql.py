@@ -5,18 +5,24 @@ under their own names, what the matching operator returns.  The tests run
 these in DuckDB and compare the rows with the Spark result.
 """
 
-# Quantile trim of the raw rows: relation ``trimmed``.
-TRIM_CTES = r"""
+
+
+def trim_ctes(source: str) -> str:
+    """Quantile trim of the rows of relation ``source``: relation ``trimmed``."""
+    return f"""
 q AS (
   SELECT quantile_cont(child_participants, 0.9) AS qc, quantile_cont(adult_participants, 0.9) AS qa
-  FROM activity_raw
+  FROM {source}
 ),
 trimmed AS (
-  SELECT r.* FROM activity_raw r, q
+  SELECT r.* FROM {source} r, q
   WHERE r.child_participants < q.qc OR r.adult_participants < q.qa
 )
 """
 
+
+TRIM_CTES = trim_ctes("activity_raw")
+
 # Date parsing and calendar fields of relation ``trimmed``: relation ``cal``.
 CALENDAR_CTES = r"""
 stripped AS (

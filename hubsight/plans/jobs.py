@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsight.operators import cleaning, features, quality, reports
+from hubsight.operators import changes, cleaning, features, quality, reports
 from hubsight.session import new_work_path
+from hubsight.streaming import updates as streams
 from hubsight.sources.tables import read_table
 
 
@@ -201,4 +202,45 @@ def approx_distinct_hubs_per_programme(spark: SparkSession, data_dir: str) -> Da
     return quality.approx_distinct_hubs_per_programme(raw_activity(spark, data_dir))
 
 
+# ------------------------------------------------------------- change feed
+
+def merged_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current activity rows (all raw columns) with the whole change feed applied."""
+    target = quality.latest_activity_rows(raw_activity(spark, data_dir))
+    return changes.merge_activity_updates(target, read_table(spark, data_dir, "activity_updates"))
+
+
+def merge_activity_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged_activity(spark, data_dir).select(*changes.MERGED_COLUMNS)
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.late_change_report(read_table(spark, data_dir, "activity_updates"))
+
+
+def refresh_hub_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = materialise(spark, merged_activity(spark, data_dir).drop("applied_change_id"), "merged_activity")
+    clean = materialise(spark, cleaning.clean_activity(merged), "clean_activity")
+    return features.hub_year_features(clean).select(
+        "hub_random_id", "year", "annual_prtcpnt_all", "annual_activity_count", "annual_volunteer_all")
+
+
+def stream_activity_updates_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed of a data folder into a winners sink, then apply it."""
+    work = new_work_path(spark, "activity_updates_stream")
+    query = streams.stream_winning_changes(spark, data_dir, f"{work}/sink", f"{work}/checkpoint",
+                                           file_glob="activity_updates.parquet")
+    query.awaitTermination()
+    target = quality.latest_activity_rows(raw_activity(spark, data_dir))
+    return streams.current_activity_table(spark, target, f"{work}/sink").select(*changes.MERGED_COLUMNS)
+
+
+def stream_hub_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_path(spark, "hub_daily_changes_stream")
+    query = streams.stream_hub_daily_changes(spark, data_dir, f"{work}/sink", f"{work}/checkpoint",
+                                             file_glob="activity_updates.parquet")
+    query.awaitTermination()
+    return streams.hub_daily_changes_table(spark, f"{work}/sink")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
