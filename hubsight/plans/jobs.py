@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsight.operators import changes, cleaning, features, quality, reports
+from hubsight.operators import changes, cleaning, features, quality, reports, segments, spatial
 from hubsight.session import new_work_path
 from hubsight.streaming import updates as streams
 from hubsight.sources.tables import read_table
@@ -243,4 +243,128 @@ def stream_hub_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.hub_daily_changes_table(spark, f"{work}/sink")
 
 
+# ----------------------------------------------------------------- spatial
+
+def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lga_areas")
+
+
+def _geocoded_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.geocode_places(read_table(spark, data_dir, "places_of_interest"),
+                                  read_table(spark, data_dir, "geocoded_addresses"))
+
+
+def geocode_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _geocoded_places(spark, data_dir)
+
+
+def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.area_centroids(_areas(spark, data_dir))
+
+
+def areas_in_metres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.areas_in_metres(_areas(spark, data_dir))
+
+
+def area_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.area_wkt(_areas(spark, data_dir))
+
+
+def sample_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.sample_areas(_areas(spark, data_dir))
+
+
+def centroids_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    places = spatial.located_places(_geocoded_places(spark, data_dir))
+    return spatial.centroids_within_radius(places, spatial.area_centroids(_areas(spark, data_dir)))
+
+
+def areas_intersecting_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    places = spatial.located_places(_geocoded_places(spark, data_dir))
+    return spatial.areas_intersecting_radius(places, _areas(spark, data_dir))
+
+
+def place_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    geocoded = materialise(spark, _geocoded_places(spark, data_dir), "geocoded_places")
+    places = spatial.located_places(geocoded)
+    areas = _areas(spark, data_dir)
+    touching = spatial.areas_intersecting_radius(places, areas)
+    inside = spatial.centroids_within_radius(places, spatial.area_centroids(areas))
+    return spatial.place_area_summary(geocoded, touching, inside)
+
+
+# ---------------------------------------------------------------- segments
+
+SEGMENT_YEAR = 2019
+
+
+def _points(spark: SparkSession, hyf: DataFrame, year: int) -> DataFrame:
+    """Complete scaled feature rows of a year, written once: every k-means pass reads them."""
+    return materialise(spark, segments.complete_points(segments.scaled_hub_features(hyf, year)), "hub_points")
+
+
+def _segments_of(spark: SparkSession, hyf: DataFrame, year: int) -> DataFrame:
+    return materialise(spark, segments.hub_segments(_points(spark, hyf, year), year), "hub_segments")
+
+
+def scaled_hub_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.scaled_hub_features(features_table(spark, data_dir), SEGMENT_YEAR)
+
+
+def kmeans_wss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.kmeans_wss_sweep(spark, _points(spark, features_table(spark, data_dir), SEGMENT_YEAR))
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.silhouette_sweep(spark, _points(spark, features_table(spark, data_dir), SEGMENT_YEAR))
+
+
+def hub_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segments_of(spark, features_table(spark, data_dir), SEGMENT_YEAR)
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    hyf = features_table(spark, data_dir)
+    scaled = segments.scaled_hub_features(hyf, SEGMENT_YEAR)
+    return segments.segment_profile(scaled, _segments_of(spark, hyf, SEGMENT_YEAR), SEGMENT_YEAR)
+
+
+def _all_year_segments(spark: SparkSession, hyf: DataFrame) -> DataFrame:
+    parts = [_segments_of(spark, hyf, y) for y in segments.SEGMENT_YEARS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def hub_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    hyf = features_table(spark, data_dir)
+    return segments.hub_segment_history(hyf, _all_year_segments(spark, hyf))
+
+
+def segment_programme_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaned(spark, data_dir)
+    hyf = materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    return segments.segment_programme_totals(features.top_three_programmes(clean),
+                                             _segments_of(spark, hyf, SEGMENT_YEAR), SEGMENT_YEAR)
+
+
+def programme_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaned(spark, data_dir)
+    hyf = materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    return segments.programme_segment_table(clean, _segments_of(spark, hyf, SEGMENT_YEAR), SEGMENT_YEAR)
+
+
+def hub_feature_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    hyf = features_table(spark, data_dir)
+    points = _points(spark, hyf, SEGMENT_YEAR)
+    return segments.principal_projection(points, segments.hub_segments(points, SEGMENT_YEAR))
+
+
+def segment_growth_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    hyf = features_table(spark, data_dir)
+    history = segments.hub_segment_history(hyf, _segments_of(spark, hyf, SEGMENT_YEAR))
+    return segments.segment_growth_box(features.hub_features_with_growth(hyf), history)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
