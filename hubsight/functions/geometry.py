@@ -240,15 +240,23 @@ def point_in_ring(px, py, ring_edges) -> Column:
 
 
 def rings_share_point(ring_a, ring_b) -> Column:
-    """True when two simple polygons (closed rings) overlap or touch."""
-    ea, eb = edges(ring_a), edges(ring_b)
-    cross = F.exists(ea, lambda e: F.exists(eb, lambda g: segments_touch(e["a"], e["b"], g["a"], g["b"])))
-    a_in_b = F.exists(_col(ring_a), lambda p: point_in_ring(p["x"], p["y"], eb))
-    b_in_a = F.exists(_col(ring_b), lambda p: point_in_ring(p["x"], p["y"], ea))
-    return cross | a_in_b | b_in_a
+    """True when two simple polygons (closed rings) overlap or touch.
 
+    They share a point when an edge of one meets an edge of the other, or a
+    vertex of one lies inside the other (containment).  Rings and edge lists
+    are bound once so the nested array scans do not rebuild them.
+    """
+    def test(v):
+        def inner(w):
+            cross = F.exists(w["ea"], lambda e: F.exists(
+                w["eb"], lambda g: segments_touch(e["a"], e["b"], g["a"], g["b"])))
+            a_in_b = F.exists(v["a"], lambda p: point_in_ring(p["x"], p["y"], w["eb"]))
+            b_in_a = F.exists(v["b"], lambda p: point_in_ring(p["x"], p["y"], w["ea"]))
+            return cross | a_in_b | b_in_a
+        return let(F.struct(edges(v["a"]).alias("ea"), edges(v["b"]).alias("eb")), inner)
+
+    return let(F.struct(_col(ring_a).alias("a"), _col(ring_b).alias("b")), test)
 
-# -------------------------------------------------------------------- text
 
 def shortest_decimal(v) -> Column:
     """Decimal text of a double that reads back to the same value, without exponent.

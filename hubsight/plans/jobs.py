@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsight.operators import changes, cleaning, features, quality, reports, segments, spatial
+from hubsight.operators import changes, cleaning, features, quality, regression, reports, segments, spatial
 from hubsight.session import new_work_path
 from hubsight.streaming import updates as streams
 from hubsight.sources.tables import read_table
@@ -367,4 +367,44 @@ def segment_growth_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_growth_box(features.hub_features_with_growth(hyf), history)
 
 
+# -------------------------------------------------------------- regression
+
+def regression_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regression.regression_frame(cleaned(spark, data_dir))
+
+
+def _fit(spark: SparkSession, data_dir: str, y: str):
+    frame = materialise(spark, regression.regression_frame(cleaned(spark, data_dir)), "regression_frame")
+    return regression.fit_ols(spark, frame, y)
+
+
+def regression_coefficients(spark: SparkSession, data_dir: str, y: str = "child_participants") -> DataFrame:
+    return _fit(spark, data_dir, y)[0]
+
+
+def _drivers(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
+    coefficients, meta = _fit(spark, data_dir, y)
+    return regression.rank_drivers(spark, coefficients, meta)
+
+
+def drivers_child_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir, "child_participants")
+
+
+def drivers_adult_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir, "adult_participants")
+
+
+def drivers_school_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir, "school_volunteers")
+
+
+def drivers_hub_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir, "hub_volunteers")
+
+
+def drivers_external_volunteers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drivers(spark, data_dir, "external_volunteers")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
