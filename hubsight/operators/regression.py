@@ -141,30 +141,42 @@ def gram_sums(rows: DataFrame, design: Design) -> tuple[np.ndarray, np.ndarray,
 
 def independent_columns(gram: np.ndarray, tol: float = DEPENDENCE_TOLERANCE) -> list[int]:
     """Columns kept in model order: a column is dropped when it is (numerically) a
-    combination of the columns kept before it, or all zero."""
+    combination of the columns kept before it, or all zero.
+
+    One right-looking Cholesky pass over the Gram matrix: after the kept
+    columns before ``j`` are eliminated, the diagonal entry of ``j`` is its
+    squared residual norm.  Dropped columns are not eliminated, so each test
+    sees only the columns kept so far; the cost is one O(p^3) factorisation.
+    """
+    work = np.array(gram, dtype=float, copy=True)
+    original = np.diag(gram).copy()
     keep: list[int] = []
-    chol = np.zeros((0, 0))
-    for j in range(gram.shape[0]):
-        d = gram[j, j]
-        if d <= 0:
+    for j in range(work.shape[0]):
+        d = work[j, j]
+        if original[j] <= 0 or d <= tol * original[j]:
             continue
-        if keep:
-            z = np.linalg.solve(chol, gram[keep, j]) if len(keep) else np.zeros(0)
-            resid = d - float(z @ z)
-        else:
-            z = np.zeros(0)
-            resid = d
-        if resid > tol * d:
-            size = len(keep)
-            new = np.zeros((size + 1, size + 1))
-            new[:size, :size] = chol
-            new[size, :size] = z
-            new[size, size] = math.sqrt(resid)
-            chol = new
-            keep.append(j)
+        keep.append(j)
+        col = work[j + 1:, j] / math.sqrt(d)
+        work[j + 1:, j + 1:] -= np.outer(col, col)
     return keep
 
 
+def spd_inverse(a: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix by Gauss-Jordan elimination.
+
+    Built from element-wise NumPy operations only: the fit runs in the Spark
+    driver process, where multithreaded BLAS/LAPACK calls can stall.
+    """
+    n = a.shape[0]
+    m = np.hstack([np.array(a, dtype=float), np.eye(n)])
+    for k in range(n):
+        m[k] /= m[k, k]
+        col = m[:, k].copy()
+        col[k] = 0.0
+        m -= np.outer(col, m[k])
+    return m[:, n:]
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
     tiny = 1e-300
@@ -223,9 +235,9 @@ def fit_ols(spark: SparkSession, frame: DataFrame, y: str) -> tuple[DataFrame, l
     xtx, xty, yty, n = gram_sums(rows, design)
     keep = independent_columns(xtx)
     g = xtx[np.ix_(keep, keep)]
-    inv = np.linalg.inv(g)
-    beta = inv @ xty[keep]
-    rss = max(yty - float(beta @ xty[keep]), 0.0)
+    inv = spd_inverse(g)
+    beta = (inv * xty[keep]).sum(axis=1)
+    rss = max(yty - float((beta * xty[keep]).sum()), 0.0)
     dof = n - len(keep)
     sigma2 = rss / dof if dof > 0 else float("nan")
     se = np.sqrt(np.maximum(np.diag(inv), 0.0) * sigma2)
