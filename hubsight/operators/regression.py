@@ -16,15 +16,21 @@ solves, and derives standard errors, t values and two-sided p-values.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubsight.functions import calendar as cal
 
+# The per-partition functions below run in Python workers; sending this module
+# by value lets them run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSES = ["child_participants", "adult_participants", "school_volunteers", "hub_volunteers",
              "external_volunteers"]
 REGRESSORS = ["programme_name", "week_of_year", "day", "start_hour", "duration", "term"]

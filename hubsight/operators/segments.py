@@ -18,15 +18,21 @@ work is quadratic in the number of hubs of a year, as the definition is.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubsight.operators.reports import BOX_COLUMNS, box_summary
 
+# The per-partition functions below run in Python workers; sending this module
+# by value lets them run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEGMENT_FEATURES = ["annual_program_count", "annual_activity_count", "annual_prtcpnt_all",
                     "annual_volunteer_all", "status_at_dec_19", "years_in_operation"]
 Z_FEATURES = [f"z_{f}" for f in SEGMENT_FEATURES]
