@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hubsight.operators import changes, cleaning, features, quality, regression, reports, segments, spatial
 from hubsight.session import new_work_path
 from hubsight.streaming import updates as streams
+from hubsight.sources import export
 from hubsight.sources.tables import read_table
 
 
@@ -407,4 +408,85 @@ def drivers_external_volunteers(spark: SparkSession, data_dir: str) -> DataFrame
     return _drivers(spark, data_dir, "external_volunteers")
 
 
+# ------------------------------------------------------------------ ingest
+
+def ingest_activity_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the valid export rows by year (and the quarantine) below ``out_dir``; read the table back."""
+    out = (out_dir or new_work_path(spark, "activity_export")).rstrip("/")
+    export.write_activity_export(raw_activity(spark, data_dir), f"{out}/activity", f"{out}/quarantine")
+    table = spark.read.parquet(f"{out}/activity")
+    return table.withColumn("year", F.col("year").cast("int")).select(*export.ACTIVITY_COLUMNS)
+
+
+# ------------------------------------------------------------------- batch
+
+def _written(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def batch_tables(spark: SparkSession, clean: DataFrame) -> dict:
+    """Builders of the tables of the full analysis run, in run order, all from one cleaned table."""
+    hyf = lambda: materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    cache: dict = {}
+
+    def once(key, build):
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
+    def segments_2019():
+        return once("seg2019", lambda: _segments_of(spark, once("hyf", hyf), SEGMENT_YEAR))
+
+    def fit(y):
+        frame = once("frame", lambda: materialise(spark, regression.regression_frame(clean), "regression_frame"))
+        coefficients, meta = regression.fit_ols(spark, frame, y)
+        return regression.rank_drivers(spark, coefficients, meta)
+
+    return {
+        "clean_activity": lambda: cleaning.sort_clean(clean),
+        "hub_status": lambda: features.hub_status(clean),
+        "top_three_programmes": lambda: features.top_three_programmes(clean),
+        "hub_year_features": lambda: once("hyf", hyf),
+        "hub_cagr": lambda: features.hub_cagr(once("hyf", hyf)),
+        "hub_features_with_growth": lambda: features.hub_features_with_growth(once("hyf", hyf)).select(
+            "hub_random_id", "year", "annual_prtcpnt_all", *features.CAGR_COLUMNS),
+        "hub_segments": lambda: _all_year_segments(spark, once("hyf", hyf)),
+        "segment_profile": lambda: segments.segment_profile(
+            segments.scaled_hub_features(once("hyf", hyf), SEGMENT_YEAR), segments_2019(), SEGMENT_YEAR),
+        "weekly_participant_profile": lambda: reports.weekly_participant_profile(clean),
+        "duration_profile": lambda: reports.duration_profile(clean),
+        "start_hour_profile": lambda: reports.start_hour_profile(clean),
+        "volunteer_box_summary": lambda: reports.volunteer_box_summary(once("hyf", hyf)),
+        "growth_leaders": lambda: reports.growth_leaders(features.hub_features_with_growth(once("hyf", hyf))),
+        "drivers_school_volunteers": lambda: fit("school_volunteers"),
+        "drivers_hub_volunteers": lambda: fit("hub_volunteers"),
+        "drivers_external_volunteers": lambda: fit("external_volunteers"),
+        "volunteer_totals": lambda: reports.volunteer_totals(clean),
+    }
+
+
+def hub_analysis_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean once, write every table of the full run below ``out_dir``, report their row counts.
+
+    A table whose write finished (success marker present) is not rebuilt, so
+    a rerun after a stop resumes at the first unwritten table; a table whose
+    write failed part-way is overwritten whole.
+    """
+    out = (out_dir or new_work_path(spark, "hub_analysis")).rstrip("/")
+    clean_path = f"{out}/_cleaned"
+    if not _written(spark, clean_path):
+        cleaning.clean_activity(raw_activity(spark, data_dir)).write.mode("overwrite").parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    counts = []
+    for name, build in batch_tables(spark, clean).items():
+        path = f"{out}/{name}"
+        if not _written(spark, path):
+            build().write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
