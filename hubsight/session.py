@@ -1,11 +1,11 @@
-"""Spark session helpers and the shared work folder used to cut lineage."""
+"""Spark session helpers and the shared work folder for intermediate tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package expects.  UTC keeps date and month
 # buckets of timestamps independent of the machine's zone; AQE coalesces
@@ -22,12 +22,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "hubsight",
-                  shuffle_partitions: int = 8, extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "hubsight",
+                  shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package defaults.
+
+    The master and the number of shuffle partitions are left to the cluster's
+    own configuration unless they are given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -37,26 +44,43 @@ def build_session(master: str = "local[*]", app_name: str = "hubsight",
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors for checkpoints and intermediate tables.
+    """Folder shared by all executors for intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (local runs and tests) a fresh folder is made
-    and registered as the checkpoint folder of this session.
+    This is the folder named by ``spark.checkpoint.dir``.  A session on one
+    machine may leave it unset and gets a fresh local folder; on a cluster a
+    local folder would scatter the parts over the machines, so there the
+    setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # setCheckpointDir adds a unique sub-folder; use its parent.
-        return current.rstrip("/").rsplit("/", 1)[0]
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="hubsight-work-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared work folder."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Spark's file system delete ``path``, a table this run wrote, when the application ends."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    The table is computed once, survives the loss of an executor, keeps the
+    plans of later steps short, and is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    drop_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
