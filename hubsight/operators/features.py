@@ -176,3 +176,58 @@ def year_averages_row(features: DataFrame, year: int = 2019) -> DataFrame:
         *[F.max(c).alias(c) for c in PEER_AVERAGES],
         F.avg(F.when(F.col("status_at_dec_19") == 1, F.col("years_in_operation"))).alias("mean_years_active_hubs"),
     )
+
+
+def hub_retention(features: DataFrame) -> DataFrame:
+    """For each opening year and each later year with data: hubs that opened, and those that still ran."""
+    rows = features.filter("year is not null").select("hub_random_id", F.col("year").cast("int").alias("year"))
+    opening = rows.groupBy("hub_random_id").agg(F.min("year").alias("opening_year"))
+    opened = opening.groupBy("opening_year").agg(F.count(F.lit(1)).alias("opened"))
+    active = (rows.distinct().join(opening, "hub_random_id")
+              .groupBy("opening_year", "year").agg(F.count(F.lit(1)).alias("active")))
+    # Both sides hold one row per year.
+    cells = opened.join(rows.select("year").distinct(), F.col("year") >= F.col("opening_year"))
+    cells = cells.join(active, ["opening_year", "year"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    return cells.select("opening_year", "year", "opened", "active", (F.col("active") / F.col("opened")).alias("share"))
+
+
+def programme_growth(clean: DataFrame, first: int = 2016, last: int = 2019) -> DataFrame:
+    """Compound yearly growth of each programme's participants from its first to its last active year, ranked.
+
+    Equal growth, compared after rounding to 9 decimals, shares a rank.
+    """
+    people = sum((F.coalesce(F.col(f"{k}_participants"), F.lit(0)) for k in ("child", "adult", "dss_client", "referral")), F.lit(0))
+    yearly = (clean.filter(F.col("year").between(first, last)).groupBy("programme_id", F.col("year").cast("int").alias("year"))
+              .agg(F.max("programme_name").alias("programme_name"), F.sum(people).cast("bigint").alias("people")))
+    ends = yearly.groupBy("programme_id").agg(
+        F.max("programme_name").alias("programme_name"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("people", "year").alias("first_participants"), F.max_by("people", "year").alias("last_participants"))
+    years = F.col("last_year") - F.col("first_year")
+    grown = F.when((years > 0) & (F.col("first_participants") > 0) & (F.col("last_participants") >= 0),
+                   F.pow(F.col("last_participants") / F.col("first_participants"), 1 / years) - 1)
+    ends = ends.withColumn("cagr", grown).withColumn("_rounded", F.round("cagr", 9))
+    # The catalogue of programmes is small; ranks are taken over its distinct growth rates.
+    rates = ends.filter("cagr is not null").groupBy("_rounded").agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.orderBy(F.desc("_rounded")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = rates.select("_rounded", (F.coalesce(above, F.lit(0)) + 1).alias("growth_rank"))
+    return ends.join(ranks, "_rounded", "left").select(
+        "programme_id", "programme_name", "first_year", "last_year", "first_participants", "last_participants",
+        "cagr", "growth_rank")
+
+
+def area_participation(features: DataFrame, locations: DataFrame, areas: DataFrame) -> DataFrame:
+    """Hubs, activities, participants and volunteers per area and year; a null area holds hubs of no area."""
+    named = areas.select("lga_code", "lga_name")
+    place = locations.join(named, "lga_code").select("hub_random_id", "lga_code")
+    rows = features.filter("year is not null").withColumn("year", F.col("year").cast("int"))
+    sums = (rows.join(place, "hub_random_id", "left").groupBy("lga_code", "year").agg(
+        F.countDistinct("hub_random_id").alias("hubs"), F.sum("annual_activity_count").alias("activities"),
+        F.sum("annual_prtcpnt_all").alias("participants"), F.sum("annual_volunteer_all").alias("volunteers")))
+    nowhere = areas.sparkSession.createDataFrame([(None, None)], "lga_code string, lga_name string")
+    years = [r["year"] for r in rows.select("year").distinct().collect()]
+    cells = named.union(nowhere).select(F.col("lga_code").alias("_code"), "lga_name", F.explode(
+        F.array(*map(F.lit, years)).cast("array<int>")).alias("_year"))
+    found = cells.join(sums, (F.col("_year") == F.col("year")) & F.col("_code").eqNullSafe(F.col("lga_code")), "left")
+    zero = lambda c, t: F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+    return found.select(F.col("_code").alias("lga_code"), "lga_name", F.col("_year").alias("year"), zero("hubs", "bigint"),
+                        zero("activities", "bigint"), zero("participants", "bigint"), zero("volunteers", "double"))

@@ -89,8 +89,7 @@ def _initial_centres(points: DataFrame, ks: list[int], starts: int, seed: int) -
     for s, rows in picked.items():
         vecs = np.array([v for _, v in sorted(rows)], dtype=float)
         for k in ks:
-            if len(vecs) >= k:
-                centres[(k, s)] = vecs[:k].copy()
+            centres[(k, s)] = vecs[:k].copy()  # fewer than k where fewer hubs differ
     return centres
 
 
@@ -123,7 +122,7 @@ def _lloyd_partials(centres: dict):
                 sse += np.bincount(lab, weights=dist[np.arange(len(x)), lab], minlength=len(c))
         rows = []
         for (k, s), (n, sums, sse) in acc.items():
-            for cl in range(k):
+            for cl in range(len(n)):
                 if n[cl] > 0:
                     rows.append([k, s, cl, int(n[cl]), float(sse[cl]), *[float(v) for v in sums[cl]]])
         yield pd.DataFrame(rows, columns=[f.name for f in _PARTIAL_SCHEMA.fields])
@@ -131,38 +130,41 @@ def _lloyd_partials(centres: dict):
 
 
 def multi_start_kmeans(points: DataFrame, ks: list[int], starts: int = 25, seed: int = 123,
-                       max_iter: int = 100) -> dict[int, dict]:
+                       max_iter: int = 10_000) -> dict[int, dict]:
     """Best of ``starts`` Lloyd runs for each k: {k: {"centres", "wss", "sizes"}}.
 
-    ``points`` holds one row per hub with the z-scored features, no nulls.
-    Runs with an empty cluster rank after those without.
+    ``points`` holds one row per hub with the z-scored features, no nulls.  A
+    run ends when its centres stand still, so that each hub is nearest to the
+    mean of its own cluster; runs that have ended are left out of later
+    passes.  One that doesn't end within ``max_iter`` passes is an error.
+    Runs with an empty cluster rank after those without.  Where fewer than k
+    hubs differ there are fewer than k clusters, and without points none.
     """
-    centres = _initial_centres(points, ks, starts, seed)
-    sizes: dict = {}
-    costs: dict = {}
+    running = _initial_centres(points, ks, starts, seed)
+    best: dict[int, dict] = {}
     for _ in range(max_iter):
-        part = points.select(*Z_FEATURES).mapInPandas(_lloyd_partials(centres), _PARTIAL_SCHEMA)
+        if not running:
+            return best
+        part = points.select(*Z_FEATURES).mapInPandas(_lloyd_partials(running), _PARTIAL_SCHEMA)
         totals = part.groupBy("k", "s", "cluster").agg(
             F.sum("n").alias("n"), F.sum("sse").alias("sse"),
             *[F.sum(f"sum_{i}").alias(f"sum_{i}") for i in range(len(Z_FEATURES))]).collect()
-        new = {key: c.copy() for key, c in centres.items()}
-        sizes = {key: np.zeros(len(c), dtype=int) for key, c in centres.items()}
-        costs = {key: 0.0 for key in centres}
+        new = {key: c.copy() for key, c in running.items()}
+        sizes = {key: np.zeros(len(c), dtype=int) for key, c in running.items()}
+        costs = {key: 0.0 for key in running}
         for r in totals:
             key = (r["k"], r["s"])
             new[key][r["cluster"]] = np.array([r[f"sum_{i}"] for i in range(len(Z_FEATURES))]) / r["n"]
             sizes[key][r["cluster"]] = r["n"]
             costs[key] += r["sse"]
-        moved = any(not np.array_equal(new[key], centres[key]) for key in centres)
-        centres = new
-        if not moved:
-            break
-    best: dict[int, dict] = {}
-    for (k, s), c in centres.items():
-        rank = (int((sizes[(k, s)] == 0).any()), costs[(k, s)])
-        if k not in best or rank < best[k]["_rank"]:
-            best[k] = {"centres": c, "wss": costs[(k, s)], "sizes": sizes[(k, s)], "_rank": rank}
-    return best
+        # Sums may differ in their last digits with the order of the tasks.
+        settled = {key for key in running if np.allclose(new[key], running[key], rtol=0, atol=1e-12)}
+        for k, s in sorted(settled):
+            rank = (int((sizes[(k, s)] == 0).any()), costs[(k, s)])
+            if k not in best or rank < best[k]["_rank"]:
+                best[k] = {"centres": new[(k, s)], "wss": costs[(k, s)], "sizes": sizes[(k, s)], "_rank": rank}
+        running = {key: c for key, c in new.items() if key not in settled}
+    raise RuntimeError(f"k-means did not settle within {max_iter} passes")
 
 
 def total_sum_of_squares(points: DataFrame) -> DataFrame:
@@ -200,9 +202,10 @@ def assign_clusters(points: DataFrame, centres: np.ndarray, label_order: bool =
 
 def kmeans_wss_sweep(spark: SparkSession, points: DataFrame, k_max: int = 10, starts: int = 25,
                      seed: int = 123) -> DataFrame:
-    """Within-cluster sum of squares for k = 1..k_max (elbow table)."""
-    best = multi_start_kmeans(points, list(range(2, k_max + 1)), starts, seed)
-    rows = [(k, float(v["wss"])) for k, v in sorted(best.items())]
+    """Within-cluster sum of squares for k = 1..k_max (elbow table); 0 without hubs."""
+    ks = list(range(2, k_max + 1))
+    best = multi_start_kmeans(points, ks, starts, seed)
+    rows = [(k, float(best[k]["wss"]) if k in best else 0.0) for k in ks]
     sweep = spark.createDataFrame(rows, "k int, wss double")
     k1 = total_sum_of_squares(points).select(F.lit(1).alias("k"), "wss")
     return k1.unionByName(sweep)
@@ -285,8 +288,10 @@ def silhouette_sweep(spark: SparkSession, points: DataFrame, k_max: int = 10, st
 
 def hub_segments(points: DataFrame, year: int, k: int = 4, starts: int = 25, seed: int = 123) -> DataFrame:
     """Hubs of a year in k segments (best of ``starts`` k-means runs), labelled 1..k."""
-    best = multi_start_kmeans(points, [k], starts, seed)[k]
-    return assign_clusters(points, best["centres"]).select(
+    best = multi_start_kmeans(points, [k], starts, seed)
+    if not best:
+        return points.select("hub_random_id", F.lit(year).alias("year"), F.lit(None).cast("int").alias("cluster"))
+    return assign_clusters(points, best[k]["centres"]).select(
         "hub_random_id", F.lit(year).alias("year"), "cluster")
 
 
@@ -310,6 +315,19 @@ def hub_segment_history(features: DataFrame, segments_by_year: DataFrame,
     return features.select("hub_random_id", "year").join(wide, "hub_random_id", "left")
 
 
+def segment_stability(segments_by_year: DataFrame, years: tuple[int, ...] = SEGMENT_YEARS) -> DataFrame:
+    """For each pair of consecutive years: hubs with a segment in both, and how many kept it."""
+    rows = segments_by_year.filter("cluster is not null")
+    before = rows.select("hub_random_id", F.col("year").alias("from_year"), F.col("cluster").alias("before"))
+    after = rows.select("hub_random_id", (F.col("year") - 1).alias("from_year"), F.col("cluster").alias("after"))
+    counts = before.join(after, ["hub_random_id", "from_year"]).groupBy("from_year").agg(
+        F.count(F.lit(1)).alias("hubs"), F.count_if(F.col("before") == F.col("after")).alias("kept"))
+    pairs = rows.sparkSession.createDataFrame([(y, y + 1) for y in years[:-1]], "from_year int, to_year int")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return (pairs.join(counts, "from_year", "left")
+            .select("from_year", "to_year", zero("hubs"), zero("kept"), F.try_divide("kept", "hubs").alias("share")))
+
+
 def segment_programme_totals(top_programmes: DataFrame, segments: DataFrame, year: int = 2019) -> DataFrame:
     """Summed top-three counts per segment and programme (hubs without a segment: null group)."""
     rows = top_programmes.filter(F.col("year") == year)
@@ -368,7 +386,8 @@ def segment_growth_box(with_growth: DataFrame, history: DataFrame) -> DataFrame:
     """Box statistics of participation growth rates by measure and the hub's 2019 segment."""
     measures = ["cagr_annual_child_prtcpnt", "cagr_annual_adult_prtcpnt",
                 "cagr_annual_dss_prtcpnt", "cagr_annual_referral_prtcpnt"]
-    joined = with_growth.join(history.select("hub_random_id", "year", "cluster_19"), ["hub_random_id", "year"], "left")
+    # A hub's segment holds for all its rows, those without a year included.
+    joined = with_growth.join(history.select("hub_random_id", "cluster_19").distinct(), "hub_random_id", "left")
     rows = F.array(*[F.struct(F.lit(m).alias("segment"), F.col(m).alias("value")) for m in measures])
     long = joined.select("cluster_19", F.inline(rows)).filter(F.col("value").between(-1.0, 1.0))
     return box_summary(long, ["segment", "cluster_19"]).select("segment", "cluster_19", *BOX_COLUMNS)

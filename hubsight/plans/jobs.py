@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsight.operators import changes, cleaning, features, quality, regression, reports, segments, spatial
-from hubsight.session import new_work_path
+from hubsight.session import new_work_path, stored
 from hubsight.streaming import updates as streams
 from hubsight.sources import export
-from hubsight.sources.tables import read_table
+from hubsight.sources.tables import read_table, table_path
 
 
 # ------------------------------------------------------------------ inputs
@@ -24,30 +24,16 @@ def raw_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_raw")
 
 
-def materialise(spark: SparkSession, df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` once as Parquet to the shared work folder and read it back.
-
-    Cleaning needs several passes over the raw rows (quantiles, base-year
-    ratios and shares), and every later table reads the cleaned rows more
-    than once.  Writing the intermediate table computes it once (one job,
-    unlike ``checkpoint()``, which computes twice without a cache), survives
-    the loss of an executor, and keeps the plans of later steps short.
-    """
-    path = new_work_path(spark, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(spark, cleaning.clean_activity(raw_activity(spark, data_dir)), "clean_activity")
+    return stored(cleaning.clean_activity(raw_activity(spark, data_dir)), "clean_activity")
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(spark, features.hub_year_features(cleaned(spark, data_dir)), "hub_year_features")
+    return stored(features.hub_year_features(cleaned(spark, data_dir)), "hub_year_features")
 
 
 def _trimmed_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(spark, cleaning.with_calendar(cleaning.quantile_trim(raw_activity(spark, data_dir))),
+    return stored(cleaning.with_calendar(cleaning.quantile_trim(raw_activity(spark, data_dir))),
                        "trimmed_activity")
 
 
@@ -120,6 +106,14 @@ def hub_measure_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.hub_measure_by_year(features_table(spark, data_dir))
 
 
+def hub_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.hub_retention(features_table(spark, data_dir))
+
+
+def programme_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.programme_growth(cleaned(spark, data_dir))
+
+
 def top_ten_hubs_by_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.ranked_hubs(features_table(spark, data_dir), 2019, ascending=False).select(
         "hub_random_id", "annual_prtcpnt_all", "annual_activity_count", "annual_volunteer_all", "rank")
@@ -220,17 +214,21 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_hub_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = materialise(spark, merged_activity(spark, data_dir).drop("applied_change_id"), "merged_activity")
-    clean = materialise(spark, cleaning.clean_activity(merged), "clean_activity")
+    merged = stored(merged_activity(spark, data_dir).drop("applied_change_id"), "merged_activity")
+    clean = stored(cleaning.clean_activity(merged), "clean_activity")
     return features.hub_year_features(clean).select(
         "hub_random_id", "year", "annual_prtcpnt_all", "annual_activity_count", "annual_volunteer_all")
 
 
+def _change_files(data_dir: str) -> str:
+    """Pattern for the change feed, whether it is one file or a folder of part files."""
+    return table_path(data_dir, "activity_updates") + "*"
+
+
 def stream_activity_updates_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed of a data folder into a winners sink, then apply it."""
     work = new_work_path(spark, "activity_updates_stream")
-    query = streams.stream_winning_changes(spark, data_dir, f"{work}/sink", f"{work}/checkpoint",
-                                           file_glob="activity_updates.parquet")
+    query = streams.stream_winning_changes(spark, _change_files(data_dir), f"{work}/sink", f"{work}/checkpoint")
     query.awaitTermination()
     target = quality.latest_activity_rows(raw_activity(spark, data_dir))
     return streams.current_activity_table(spark, target, f"{work}/sink").select(*changes.MERGED_COLUMNS)
@@ -238,8 +236,7 @@ def stream_activity_updates_apply(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_hub_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_path(spark, "hub_daily_changes_stream")
-    query = streams.stream_hub_daily_changes(spark, data_dir, f"{work}/sink", f"{work}/checkpoint",
-                                             file_glob="activity_updates.parquet")
+    query = streams.stream_hub_daily_changes(spark, _change_files(data_dir), f"{work}/sink", f"{work}/checkpoint")
     query.awaitTermination()
     return streams.hub_daily_changes_table(spark, f"{work}/sink")
 
@@ -286,7 +283,7 @@ def areas_intersecting_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    geocoded = materialise(spark, _geocoded_places(spark, data_dir), "geocoded_places")
+    geocoded = stored(_geocoded_places(spark, data_dir), "geocoded_places")
     places = spatial.located_places(geocoded)
     areas = _areas(spark, data_dir)
     touching = spatial.areas_intersecting_radius(places, areas)
@@ -294,6 +291,11 @@ def place_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.place_area_summary(geocoded, touching, inside)
 
 
+def area_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.area_participation(features_table(spark, data_dir), read_table(spark, data_dir, "hub_locations"),
+                                       _areas(spark, data_dir))
+
+
 # ---------------------------------------------------------------- segments
 
 SEGMENT_YEAR = 2019
@@ -301,11 +303,11 @@ SEGMENT_YEAR = 2019
 
 def _points(spark: SparkSession, hyf: DataFrame, year: int) -> DataFrame:
     """Complete scaled feature rows of a year, written once: every k-means pass reads them."""
-    return materialise(spark, segments.complete_points(segments.scaled_hub_features(hyf, year)), "hub_points")
+    return stored(segments.complete_points(segments.scaled_hub_features(hyf, year)), "hub_points")
 
 
 def _segments_of(spark: SparkSession, hyf: DataFrame, year: int) -> DataFrame:
-    return materialise(spark, segments.hub_segments(_points(spark, hyf, year), year), "hub_segments")
+    return stored(segments.hub_segments(_points(spark, hyf, year), year), "hub_segments")
 
 
 def scaled_hub_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,16 +345,20 @@ def hub_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.hub_segment_history(hyf, _all_year_segments(spark, hyf))
 
 
+def hub_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_stability(_all_year_segments(spark, features_table(spark, data_dir)))
+
+
 def segment_programme_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned(spark, data_dir)
-    hyf = materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    hyf = stored(features.hub_year_features(clean), "hub_year_features")
     return segments.segment_programme_totals(features.top_three_programmes(clean),
                                              _segments_of(spark, hyf, SEGMENT_YEAR), SEGMENT_YEAR)
 
 
 def programme_segment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned(spark, data_dir)
-    hyf = materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    hyf = stored(features.hub_year_features(clean), "hub_year_features")
     return segments.programme_segment_table(clean, _segments_of(spark, hyf, SEGMENT_YEAR), SEGMENT_YEAR)
 
 
@@ -375,7 +381,7 @@ def regression_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, y: str):
-    frame = materialise(spark, regression.regression_frame(cleaned(spark, data_dir)), "regression_frame")
+    frame = stored(regression.regression_frame(cleaned(spark, data_dir)), "regression_frame")
     return regression.fit_ols(spark, frame, y)
 
 
@@ -429,7 +435,7 @@ def _written(spark: SparkSession, path: str) -> bool:
 
 def batch_tables(spark: SparkSession, clean: DataFrame) -> dict:
     """Builders of the tables of the full analysis run, in run order, all from one cleaned table."""
-    hyf = lambda: materialise(spark, features.hub_year_features(clean), "hub_year_features")
+    hyf = lambda: stored(features.hub_year_features(clean), "hub_year_features")
     cache: dict = {}
 
     def once(key, build):
@@ -441,7 +447,7 @@ def batch_tables(spark: SparkSession, clean: DataFrame) -> dict:
         return once("seg2019", lambda: _segments_of(spark, once("hyf", hyf), SEGMENT_YEAR))
 
     def fit(y):
-        frame = once("frame", lambda: materialise(spark, regression.regression_frame(clean), "regression_frame"))
+        frame = once("frame", lambda: stored(regression.regression_frame(clean), "regression_frame"))
         coefficients, meta = regression.fit_ols(spark, frame, y)
         return regression.rank_drivers(spark, coefficients, meta)
 
@@ -487,6 +493,3 @@ def hub_analysis_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
             build().write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

@@ -65,6 +65,13 @@ LGA_AREAS_SCHEMA = T.StructType([
     T.StructField("srid", T.IntegerType()),
 ])
 
+HUB_LOCATIONS_SCHEMA = T.StructType([
+    T.StructField("hub_random_id", T.LongType()),
+    T.StructField("lga_code", T.StringType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()),
+])
+
 TERM_DATES_SCHEMA = T.StructType([
     T.StructField("state_code", T.StringType()),
     T.StructField("school_year", T.IntegerType()),
@@ -93,6 +100,7 @@ SCHEMAS = {
     "activity_raw": ACTIVITY_RAW_SCHEMA,
     "activity_updates": ACTIVITY_UPDATES_SCHEMA,
     "lga_areas": LGA_AREAS_SCHEMA,
+    "hub_locations": HUB_LOCATIONS_SCHEMA,
     "term_dates": TERM_DATES_SCHEMA,
     "places_of_interest": PLACES_OF_INTEREST_SCHEMA,
     "geocoded_addresses": GEOCODED_ADDRESSES_SCHEMA,
