@@ -9,16 +9,20 @@ expected piece counts come from the same forward pass and its mirror image.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubsight.llm.columns import others
 
 RESULT_COLUMNS = ["lang_pred", "score"]
+#: What counts as a word: a run of letters and the marks on them.
+LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 #: Documents of each language that the probabilities are fitted on.
 TRAINING_DOCS = 200
 ROUNDS = 3
@@ -39,50 +43,60 @@ def read_pieces(path: str) -> list[str]:
             if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
 
 
-class PieceModels:
-    """Piece probabilities by language, and word scores under all languages at once."""
+class PieceModels(dict):
+    """Piece probabilities by language; as a dictionary, the row of ``scores`` that a word has.
 
-    def __init__(self, langs: list[str], weights: dict[str, np.ndarray]):
+    A row holds the logarithms of the word's probabilities in all languages.
+    """
+
+    def __init__(self, langs: list[str], weights: dict[str, tuple[float, ...]]):
+        super().__init__()
         self.langs, self.weights = langs, weights
         self.longest = max(map(len, weights), default=1)
-        self.known: dict[str, np.ndarray] = {}
-
-    def forward(self, word: str) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each prefix its summed probability, scaled, and the logarithm of the scales' product."""
-        unknown = np.full(len(self.langs), UNKNOWN)
-        sums, scale = [np.ones(len(self.langs))], np.zeros(len(self.langs))
-        for end in range(1, len(word) + 1):
-            total = sums[end - 1] * self.weights.get(word[end - 1], unknown)
-            for start in range(max(0, end - self.longest), end - 1):
-                weight = self.weights.get(word[start:end])
-                if weight is not None:
-                    total = total + sums[start] * weight
-            sums.append(total)
-            if end % 16 == 0:  # keeps long words within the range of a double
-                top = total
-                for i in range(max(0, end - self.longest), end + 1):
-                    sums[i] = sums[i] / top
-                scale = scale + np.log(top)
-        return sums, scale
-
-    def log_probability(self, word: str) -> np.ndarray:
-        found = self.known.get(word)
-        if found is None:
-            sums, scale = self.forward(word)
-            found = np.log(sums[-1]) + scale
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            if len(word) <= LONG:
-                self.known[word] = found
+        self.scores = np.zeros((1024, len(langs)))
+
+    def __reduce__(self):
+        return PieceModels, (self.langs, self.weights)
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        if row == len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        self.scores[row] = self.log_probability("▁" + word)
+        return row
+
+    def log_probability(self, word: str) -> list[float]:
+        """The forward pass: for each prefix, the summed probability of all its segmentations."""
+        size, longest, unknown = len(word), self.longest, (UNKNOWN,) * len(self.langs)
+        ending: list[list[tuple[int, tuple[float, ...]]]] = []
+        for end in range(1, size + 1):
+            ending.append([(end - 1, self.weights.get(word[end - 1], unknown))])
+            for start in range(max(0, end - longest), end - 1):
+                if weight := self.weights.get(word[start:end]):
+                    ending[-1].append((start, weight))
+        found = []
+        for k in range(len(self.langs)):
+            sums, scale = [1.0], 0.0
+            for end, pieces in enumerate(ending, 1):
+                total = 0.0
+                for start, weight in pieces:
+                    total += sums[start] * weight[k]
+                sums.append(total)
+                if end % 16 == 0:  # keeps long words within the range of a double
+                    scale += math.log(total)
+                    for i in range(max(0, end - longest), end + 1):
+                        sums[i] /= total
+            found.append(math.log(sums[size]) + scale)
         return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without a letter."""
         if not text or not self.langs or not any(map(str.isalpha, text)):
             return "und", 0.0
-        total = np.zeros(len(self.langs))
-        for word, n in Counter(text.lower().split()).items():
-            total += n * self.log_probability("▁" + word)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        rows = list(map(self.__getitem__, LETTERS.findall(text.lower())))
+        total = self.scores[rows].sum(axis=0)
         best = int(total.argmax())
         return self.langs[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -90,7 +104,7 @@ class PieceModels:
 def fit(texts: dict[str, list[str]], pieces: list[str]) -> PieceModels:
     """Piece models from example texts by language."""
     langs = sorted(texts)
-    words = {lang: Counter(w for t in texts[lang] for w in t.lower().split()) for lang in langs}
+    words = {lang: Counter(w for t in texts[lang] for w in LETTERS.findall(t.lower())) for lang in langs}
     vocabulary, longest = set(pieces), max(map(len, pieces))
     # Pieces that no example holds keep the same small weight in every language and are not stored.
     seen: dict[str, np.ndarray] = {}
@@ -104,7 +118,7 @@ def fit(texts: dict[str, list[str]], pieces: list[str]) -> PieceModels:
     counts = seen
     for turn in range(ROUNDS):
         totals = sum(counts.values(), np.zeros(len(langs))) + PRIOR * len(counts)
-        models = PieceModels(langs, {p: (c + PRIOR) / totals for p, c in counts.items()})
+        models = PieceModels(langs, {p: tuple(((c + PRIOR) / totals).tolist()) for p, c in counts.items()})
         if turn == ROUNDS - 1:
             return models
         counts = {p: np.zeros(len(langs)) for p in counts}
