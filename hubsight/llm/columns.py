@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: ASCII white space; a word is a run of other characters.
-BLANKS = " \t\n\x0b\x0c\r"
+#: A character of a word; words are runs of anything but ASCII white space.
+WORD_CHARACTER = r"[^\t-\r ]"
 
 
 def others(df: DataFrame, names: list[str]) -> list[Column]:

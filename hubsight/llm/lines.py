@@ -16,12 +16,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsight.llm.columns import BLANKS, others, words
+from hubsight.llm.columns import WORD_CHARACTER, others, words
 from hubsight.llm.neighbours import near_groups
 from hubsight.session import stored
 
 RESULT_COLUMNS = ["n_lines", "n_removed"]
 MAX_BITS = 3
+#: Characters of the parts in which long lines are compared first.
+PART = 256
+#: Characters at the end of a part by which the place is found again in the other line.
+PART_END = 24
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
 
 
@@ -54,29 +58,76 @@ def _lines(docs: DataFrame) -> DataFrame:
     """``(id, print, text)`` documents to their lines with a word: place, words and hash of the normalised line."""
     return (docs.filter("id is not null")
             .select("id", "print", F.posexplode(F.split(F.lower("text"), "\n")).alias("pos", "line"))
+            # Asked of the line, not of its words, which Spark would split twice to filter first.
+            .filter(F.rlike("line", F.lit(WORD_CHARACTER)))
             .select(F.struct("id", "print", "pos").alias("place"), words(F.col("line")).alias("words"))
-            .filter(F.size("words") > 0)
             .withColumn("line_id", F.xxhash64("words")))
 
 
-def _features() -> Column:
-    """Words of four letters or more; short words are much the same in every line.  Without any, all words."""
-    longer = F.filter("words", lambda w: F.length(w) > 3)
-    return F.when(F.size(longer) > 0, longer).otherwise(F.col("words"))
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Add ``h``, hashes of the words of four letters or more; short words are much the same in every line.
 
+    A line without longer words is told by all it has.
+    """
+    longer = lines.select("*", F.filter("words", lambda w: F.length(w) > 3).alias("longer"))
+    telling = F.when(F.size("longer") > 0, F.col("longer")).otherwise(F.col("words"))
+    return longer.select("place", "line_id", F.transform(telling, lambda w: F.xxhash64(w)).alias("h"))
+
+
+def _line_texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(line_id, line)`` for the lines in ``pairs``, read at their first places; other documents are not split."""
+    asked = pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct()
+    places = (distinct.join(asked, F.col("line_id") == F.col("asked"))
+              .groupBy(F.col("place.id").alias("at_id"), F.col("place.print").alias("at_print"))
+              .agg(F.collect_list(F.struct("line_id", "place.pos")).alias("places")))
+    found = (docs.select("id", "print", F.split(F.lower("text"), "\n").alias("lines"))
+             .join(places, (F.col("id") == F.col("at_id")) & (F.col("print") == F.col("at_print")))
+             .select(F.inline(F.transform("places", lambda p: F.struct(
+                 p["line_id"].alias("line_id"), F.get("lines", p["pos"]).alias("line"))))))
+    # Repeated rows of a document hold the same line again.
+    return (found.groupBy("line_id").agg(F.min("line").alias("line"))
+            .select("line_id", F.array_join(words(F.col("line")), " ").alias("line")))
+
+
+def _distance_by_parts(x: str, y: str) -> Column:
+    """Sum of the edit distances between parts of two lines, which is no less than that of the lines.
+
+    ``x`` is cut into equal parts.  ``y`` is cut where the end of each part is
+    found again, so that parts stay abreast after words were put in or left out.
+    """
+    last = F.floor(F.length(x) / PART).cast("int")
+
+    def step(s: Column, i: Column) -> Column:
+        part = F.substring(F.col(x), i * PART + 1, F.lit(PART))
+        ahead = F.substring(F.col(y), s["at"] + 1, F.when(i == last, F.length(y)).otherwise(2 * PART))
+        end = F.right(part, F.lit(PART_END))
+        # Repetitive text holds the same end more than once; that nearest to where it should be counts.
+        near, any_place = (F.call_function("locate", end, ahead, F.lit(k)) for k in (PART - 3 * PART_END, 1))
+        found = F.when(near > 0, near).otherwise(any_place)
+        cut = F.when(i == last, F.length(y)).when(found > 0, found + PART_END - 1).otherwise(PART)
+        return F.struct((s["at"] + F.least(cut, F.length(ahead))).alias("at"),
+                        (s["total"] + F.levenshtein(part, F.substring(ahead, F.lit(1), cut))).alias("total"))
+
+    return F.aggregate(F.sequence(F.lit(0), last), F.struct(F.lit(0).alias("at"), F.lit(0).alias("total")), step,
+                       lambda s: s["total"])
 
-def _similar(docs: DataFrame, similarity: float):
-    """A check of ``(a, b)`` pairs of line ids by edit distance over the longer line's length."""
+
+def _similar(docs: DataFrame, distinct: DataFrame, similarity: float):
+    """A check of ``(a, b)`` pairs of line ids by edit distance over the longer line's length.
+
+    The time a distance takes grows with the square of the length, so long
+    lines are only compared as a whole if that of their parts can't tell.
+    """
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line_pairs")
-        asked = pairs.select(F.col("a").alias("asked")).union(pairs.select("b")).distinct()
-        texts = stored(_lines(docs).join(asked, F.col("line_id") == F.col("asked"))
-                       .groupBy("line_id").agg(F.min_by("words", "place").alias("words"))
-                       .select("line_id", F.array_join("words", " ").alias("line")), "line_texts")
+        texts = stored(_line_texts(docs, distinct, pairs), "line_texts")
         x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
-        allowed = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y"))).cast("int")
+        length = F.greatest(F.length("x"), F.length("y"))
+        allowed = F.floor((1 - similarity) * length).cast("int")
         return (pairs.join(x, "a").join(y, "b").withColumn("allowed", allowed)
-                .filter("levenshtein(x, y, allowed) >= 0").select("a", "b"))
+                .filter(((length > PART) & (_distance_by_parts("x", "y") <= F.col("allowed")))
+                        | F.expr("levenshtein(x, y, allowed) >= 0"))
+                .select("a", "b"))
     return verify
 
 
@@ -92,14 +143,12 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keyed = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")) \
         .withColumn("print", F.xxhash64("text"))
-    lines = _lines(keyed)
-    hashed = lines.select("place", "line_id", F.transform(_features(), lambda w: F.xxhash64(w)).alias("h"))
-    fingerprint = F.when(F.size("h") < 1 << 8, _majority("h", 9)).otherwise(_majority("h", 31))
-    distinct = stored(hashed.select("place", "line_id", fingerprint.alias("fingerprint"))
+    fingerprint = F.when(F.size("h") < 1 << 6, _majority("h", 7)).when(F.size("h") < 1 << 8, _majority("h", 9)).otherwise(_majority("h", 31))
+    distinct = stored(_hashed(_lines(keyed)).select("place", "line_id", fingerprint.alias("fingerprint"))
                       .groupBy("line_id").agg(F.min("place").alias("place"), F.min("fingerprint").alias("fingerprint")),
                       "distinct_lines")
     groups = near_groups(distinct.select(F.col("line_id").alias("id"), "fingerprint"), block_keys(), MAX_BITS,
-                         _similar(keyed, similarity))
+                         _similar(keyed, distinct, similarity))
     first = (distinct.join(groups, distinct.line_id == groups.node, "left")
              .groupBy(F.coalesce("component", "line_id")).agg(F.min("place").alias("place")))
     kept = (first.groupBy(F.col("place.id").alias("kept_id"), F.col("place.print").alias("kept_print"))
@@ -110,7 +159,7 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     result = (result.join(kept, (F.col("id") == F.col("kept_id")) & (F.col("print") == F.col("kept_print")), "left")
               .select("input", "id", "text", F.split("text", "\n").alias("lines"),
                       F.coalesce("kept", F.array().cast("array<int>")).alias("kept")))
-    blank = F.array_remove(F.transform("lines", lambda x, i: F.when(F.btrim(x, F.lit(BLANKS)) == "", i).otherwise(-1)), -1)
+    blank = F.array_remove(F.transform("lines", lambda x, i: F.when(F.rlike(x, F.lit(WORD_CHARACTER)), -1).otherwise(i)), -1)
     result = result.select("*", blank.alias("blank"))
     stay = F.sort_array(F.concat("kept", "blank"))
     n_lines = F.coalesce(F.size("lines") - F.size("blank"), F.lit(0))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsight.llm.columns import BLANKS, others, words
+from hubsight.llm.columns import WORD_CHARACTER, others, words
 from hubsight.session import stored
 
 #: Frequent words by language, all lower case, as many for each.
@@ -54,7 +54,7 @@ def measured(docs: DataFrame, text_col: str, lang_col: str, carry: list[Column])
     Columns build on each other in steps, so that each is computed once.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    lines = F.filter(F.split("_text", "\n"), lambda line: F.rlike(line, F.lit(WORD_CHARACTER)))
     listed = F.create_map(*[x for lang, ws in COMMON_WORDS.items()
                             for x in (F.lit(lang), F.array(*map(F.lit, ws)))])
     frequent = F.lit(None).cast("array<string>")

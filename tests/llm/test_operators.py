@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
@@ -65,6 +66,21 @@ def test_repeated_lines_leave_and_others_stay(docs):
     assert found[11]["text"] == before[11] and found[9]["text"] == before[9]
 
 
+def test_long_lines_by_parts(spark):
+    """Parts never make two lines look closer than they are, and hardly any farther where a few words were changed or put in."""
+    rows = []
+    for seed in range(40):
+        line = invented(seed, 800 if seed % 2 else 80).split()
+        other = invented(100 + seed, 800).split()
+        changed = [o if i % 40 == seed else w for i, (w, o) in enumerate(zip(line, other))] if seed % 4 < 3 else other
+        changed[9:9] = other[:seed // 2]
+        rows.append((" ".join(line), " ".join(changed), seed % 4 < 3))
+    found = spark.createDataFrame(rows, "x string, y string, near boolean").select(
+        "near", F.length("x").alias("n"), F.levenshtein("x", "y").alias("whole"), lines._distance_by_parts("x", "y").alias("parts")).collect()
+    assert all(r["parts"] >= r["whole"] for r in found)
+    assert all(r["parts"] <= 0.2 * r["n"] for r in found if r["near"] and r["n"] > 4000)
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     sizes, taken, target = {}, {}, {}
