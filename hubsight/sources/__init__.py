@@ -8,6 +8,7 @@ from hubsight.sources.tables import (
     read_activity_csv,
     read_table,
     table_path,
+    unfit_values,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_activity_csv",
     "read_table",
     "table_path",
+    "unfit_values",
 ]

@@ -8,6 +8,7 @@ and Spark can prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ACTIVITY_RAW_SCHEMA = T.StructType([
@@ -44,6 +45,8 @@ COUNT_COLUMNS = [
 
 AUDIT_COLUMNS = ["last_modified_by", "last_modified_at", "status", "is_active"]
 
+_CSV_FIELDS = [f for f in ACTIVITY_RAW_SCHEMA if f.name not in AUDIT_COLUMNS]
+
 ACTIVITY_UPDATES_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()),
     T.StructField("activity_id", T.LongType()),
@@ -116,15 +119,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The activity columns of a CSV export as text, found by their names in the header; empty text is null.
+
+    Quoted values may hold line breaks, so a file is read by one task; a large
+    export should come as several files with the same header.
+    """
+    text = (spark.read.option("header", True).option("multiLine", True).option("lineSep", "\n").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return text.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in _CSV_FIELDS])
+
+
 def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an activity export written as CSV with a header row.
+    """Activity rows of a CSV export with declared types, without the audit columns.
 
-    Values that do not fit the declared type become null (PERMISSIVE mode)
-    and the offending line is kept in ``_corrupt_record`` for inspection.
+    Columns may stand in any order and among others.  A value that does not
+    fit its column's type becomes null and its row stays; ``unfit_values``
+    counts them.
     """
-    schema = T.StructType(ACTIVITY_RAW_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType())])
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .csv(path))
+    return _csv_text(spark, path).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in _CSV_FIELDS])
+
+
+def unfit_values(spark: SparkSession, path: str) -> DataFrame:
+    """``(column_name, n_unfit)``: how many values of each column of a CSV export do not fit its declared type."""
+    counts = [F.struct(F.lit(f.name).alias("column_name"),
+                       F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias("n_unfit"))
+              for f in _CSV_FIELDS]
+    return _csv_text(spark, path).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
