@@ -46,11 +46,6 @@ def weekday_abbrev(d) -> Column:
     return F.date_format(_col(d), "E")
 
 
-def weekday_order(d) -> Column:
-    """0 for Monday .. 6 for Sunday, for sorting by weekday."""
-    return F.weekday(_col(d))
-
-
 def week_of_year(d) -> Column:
     """Seven-day blocks counted from 1 January: 1 Jan is week 1, 31 Dec may be week 53.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsight.operators import changes, cleaning, features, quality, regression, reports, segments, spatial
-from hubsight.session import new_work_path, stored
+from hubsight.session import drop_at_exit, new_work_path, stored
 from hubsight.streaming import updates as streams
 from hubsight.sources import export
 from hubsight.sources.tables import read_table, table_path
@@ -205,8 +205,19 @@ def merged_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.merge_activity_updates(target, read_table(spark, data_dir, "activity_updates"))
 
 
-def merge_activity_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_activity(spark, data_dir).select(*changes.MERGED_COLUMNS)
+def merge_activity_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged activity table and the rejected changes below ``out_dir``; read the table back.
+
+    Nothing is replaced: each run takes a folder of its own and fails if a table stands there already.
+    """
+    out = (out_dir or new_work_path(spark, "merge")).rstrip("/")
+    target = raw_activity(spark, data_dir)
+    feed = changes.normalised_changes(read_table(spark, data_dir, "activity_updates"))
+    merged_activity(spark, data_dir).write.parquet(f"{out}/activity")
+    changes.orphan_changes(feed, target).write.parquet(f"{out}/rejects")
+    if out_dir is None:
+        drop_at_exit(spark, out)
+    return spark.read.parquet(f"{out}/activity").select(*changes.MERGED_COLUMNS)
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,17 +236,21 @@ def _change_files(data_dir: str) -> str:
     return table_path(data_dir, "activity_updates") + "*"
 
 
-def stream_activity_updates_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed of a data folder into a winners sink, then apply it."""
-    work = new_work_path(spark, "activity_updates_stream")
+def stream_activity_updates_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the change feed of a data folder into a winners sink, then apply it.
+
+    A later run with the same ``out_dir`` takes up where the last one stopped and reads only new files.
+    """
+    work = out_dir or new_work_path(spark, "activity_updates_stream")
     query = streams.stream_winning_changes(spark, _change_files(data_dir), f"{work}/sink", f"{work}/checkpoint")
     query.awaitTermination()
     target = quality.latest_activity_rows(raw_activity(spark, data_dir))
     return streams.current_activity_table(spark, target, f"{work}/sink").select(*changes.MERGED_COLUMNS)
 
 
-def stream_hub_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_path(spark, "hub_daily_changes_stream")
+def stream_hub_daily_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Changes per hub and day; a later run with the same ``out_dir`` counts only new files."""
+    work = out_dir or new_work_path(spark, "hub_daily_changes_stream")
     query = streams.stream_hub_daily_changes(spark, _change_files(data_dir), f"{work}/sink", f"{work}/checkpoint")
     query.awaitTermination()
     return streams.hub_daily_changes_table(spark, f"{work}/sink")
