@@ -224,11 +224,16 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.late_change_report(read_table(spark, data_dir, "activity_updates"))
 
 
-def refresh_hub_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_hub_year_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feature table of the merged activities to ``out_dir``, a folder that must be new, and read it back."""
     merged = stored(merged_activity(spark, data_dir).drop("applied_change_id"), "merged_activity")
     clean = stored(cleaning.clean_activity(merged), "clean_activity")
-    return features.hub_year_features(clean).select(
+    refreshed = features.hub_year_features(clean).select(
         "hub_random_id", "year", "annual_prtcpnt_all", "annual_activity_count", "annual_volunteer_all")
+    if out_dir is None:
+        return stored(refreshed, "refreshed_features")
+    refreshed.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def _change_files(data_dir: str) -> str:

@@ -32,3 +32,10 @@ def test_streams_resume_and_merge_keeps_rejects(spark, small_dir):
     rejects = spark.read.parquet(f"{out}/merged/rejects")
     assert rejects.filter("change_id = -1 and reason is not null").count() == 1
     assert rejects.join(raw, "activity_id").count() == 0
+
+
+def test_refresh_without_new_changes_gives_the_same_table(spark, small_dir):
+    out = new_work_path(spark, "refreshed")
+    written = jobs.refresh_hub_year_features(spark, small_dir, out)
+    assert normalise_rows(written.collect()) == normalise_rows(jobs.refresh_hub_year_features(spark, small_dir).collect())
+    assert spark.read.parquet(out).count() == written.count() > 0
