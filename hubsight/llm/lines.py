@@ -1,32 +1,42 @@
 """Fuzzy line deduplication over a corpus, in DataFrame operations only.
 
 Lines are normalised (lower case, single blanks) and equal ones counted as
-one.  Each distinct line gets a SimHash of its longer words.  Lines whose
-fingerprints differ in at most three of 63 bits agree on two of five blocks
-of bits (pigeonhole principle), so they meet under one of ten keys; the edit
-distance of their texts decides.  Of every connected group of lines only the
-first occurrence stays.
+one.  Similar lines share runs of two words, so every distinct line is looked
+up by ten of its runs.  Runs of longer words come first, as few other lines
+have them; among those a hash decides, so that similar lines pick the same
+ones.  In short lines a few letters can touch every run of words.  They are
+looked up by their runs of characters too, one of which always stays whole.
+Lengths and, for longer lines, a SimHash of the words sort out most lines that
+only share a phrase; the edit distance of the texts decides.  Of every
+connected group of lines only the first occurrence stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from itertools import combinations
+from math import acos, ceil, pi, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsight.llm.columns import WORD_CHARACTER, others, words
+from hubsight.llm.columns import WORD_CHARACTER, bits_apart, others, words
 from hubsight.llm.neighbours import near_groups
 from hubsight.session import stored
 
 RESULT_COLUMNS = ["n_lines", "n_removed"]
-MAX_BITS = 3
+#: Runs of two words by which a line is looked up.
+RUNS = 10
+#: Letters from which on a run of two words counts as rare.
+RARE = 16
+#: Characters up to which a line is looked up by its runs of characters too.
+SHORT = 24
+#: Characters from which on a line has enough words for its fingerprint to tell.
+TELLING = 100
 #: Characters of the parts in which long lines are compared first.
 PART = 256
 #: Characters at the end of a part by which the place is found again in the other line.
 PART_END = 24
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
 
 
 def _majority(hashes: str, lane: int) -> Column:
@@ -48,10 +58,48 @@ def _majority(hashes: str, lane: int) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(bits, range(lane)))
 
 
-def block_keys() -> list[Column]:
-    """The fingerprint cut down to each pair of blocks."""
-    masks = [(1 << width) - 1 << start for start, width in BLOCKS]
-    return [F.col("fingerprint").bitwiseAND(F.lit(a | b)) for a, b in combinations(masks, 2)]
+def _word_runs(line_words: str) -> Column:
+    """Hashes of up to ``RUNS`` runs of two words, the same ones in similar lines; the last word is a run of its own."""
+    def run(word: Column, i: Column) -> Column:
+        after = F.get(line_words, i + 1)
+        common = F.greatest(F.lit(0), RARE - F.length(word) - F.coalesce(F.length(after), F.lit(0))).cast("long")
+        return F.shiftleft(common, 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, after), 6))
+    return F.slice(F.sort_array(F.array_distinct(F.transform(line_words, run))), 1, RUNS)
+
+
+def _character_runs(line: str, similarity: float) -> Column:
+    """Hashes of all runs of characters so long that two lines of the given similarity share one.
+
+    ``k`` edits leave ``k + 1`` pieces of a line whole.  With marks put at both
+    ends, the longest piece has at least ``similarity / (1 - similarity)``
+    characters.
+    """
+    size = max(1, min(SHORT, int(similarity / (1 - similarity + 1e-9) + 1e-6)))
+    marks = F.lit("\n" * ceil(size / 2))
+    marked = F.concat(marks, F.col(line), marks)
+    return F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1),
+                       lambda i: F.xxhash64(F.substring(marked, i, F.lit(size))))
+
+
+def _allowed(length: Column, similarity: float) -> Column:
+    """Edits that two lines may lie apart, the longer of which has ``length`` characters."""
+    return F.floor((1 - similarity) * length + 1e-6).cast("int")
+
+
+def _may_be_similar(similarity: float) -> Callable[[Column, Column], Column]:
+    """Whether two lines can be similar by their lengths and fingerprints.
+
+    Lines that share a part ``s`` of their words differ in about ``acos(s) / pi``
+    of the bits; three and a half standard deviations more are let through.
+    """
+    part = acos(similarity) / pi
+    bits = round(63 * part + 3.5 * sqrt(63 * part * (1 - part)))
+
+    def near(x: Column, y: Column) -> Column:
+        longer, shorter = F.greatest(x["length"], y["length"]), F.least(x["length"], y["length"])
+        return ((longer - shorter <= _allowed(longer, similarity))
+                & ((shorter < TELLING) | (bits_apart(x["fingerprint"], y["fingerprint"]) <= bits)))
+    return near
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -71,7 +119,7 @@ def _hashed(lines: DataFrame) -> DataFrame:
     """
     longer = lines.select("*", F.filter("words", lambda w: F.length(w) > 3).alias("longer"))
     telling = F.when(F.size("longer") > 0, F.col("longer")).otherwise(F.col("words"))
-    return longer.select("place", "line_id", F.transform(telling, lambda w: F.xxhash64(w)).alias("h"))
+    return longer.select("place", "line_id", "words", F.transform(telling, lambda w: F.xxhash64(w)).alias("h"))
 
 
 def _line_texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -123,8 +171,7 @@ def _similar(docs: DataFrame, distinct: DataFrame, similarity: float):
         texts = stored(_line_texts(docs, distinct, pairs), "line_texts")
         x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
         length = F.greatest(F.length("x"), F.length("y"))
-        allowed = F.floor((1 - similarity) * length).cast("int")
-        return (pairs.join(x, "a").join(y, "b").withColumn("allowed", allowed)
+        return (pairs.join(x, "a").join(y, "b").withColumn("allowed", _allowed(length, similarity))
                 .filter(((length > PART) & (_distance_by_parts("x", "y") <= F.col("allowed")))
                         | F.expr("levenshtein(x, y, allowed) >= 0"))
                 .select("a", "b"))
@@ -144,11 +191,14 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")) \
         .withColumn("print", F.xxhash64("text"))
     fingerprint = F.when(F.size("h") < 1 << 6, _majority("h", 7)).when(F.size("h") < 1 << 8, _majority("h", 9)).otherwise(_majority("h", 31))
-    distinct = stored(_hashed(_lines(keyed)).select("place", "line_id", fingerprint.alias("fingerprint"))
-                      .groupBy("line_id").agg(F.min("place").alias("place"), F.min("fingerprint").alias("fingerprint")),
-                      "distinct_lines")
-    groups = near_groups(distinct.select(F.col("line_id").alias("id"), "fingerprint"), block_keys(), MAX_BITS,
-                         _similar(keyed, distinct, similarity))
+    told = (_hashed(_lines(keyed)).withColumn("line", F.array_join("words", " "))
+            .select("place", "line_id", F.struct(fingerprint.alias("fingerprint"), F.length("line").alias("length")).alias("mark"),
+                    F.when(F.length("line") > SHORT, _word_runs("words"))
+                    .otherwise(F.concat(_word_runs("words"), _character_runs("line", similarity))).alias("runs")))
+    distinct = stored(told.groupBy("line_id").agg(F.min("place").alias("place"), F.first("mark").alias("mark"),
+                                                  F.first("runs").alias("runs")), "distinct_lines")
+    groups = near_groups(distinct.select(F.col("line_id").alias("id"), "mark", "runs"), F.array_distinct("runs"),
+                         _may_be_similar(similarity), _similar(keyed, distinct, similarity))
     first = (distinct.join(groups, distinct.line_id == groups.node, "left")
              .groupBy(F.coalesce("component", "line_id")).agg(F.min("place").alias("place")))
     kept = (first.groupBy(F.col("place.id").alias("kept_id"), F.col("place.print").alias("kept_print"))

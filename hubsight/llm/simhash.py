@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsight.llm.columns import others
+from hubsight.llm.columns import bits_apart, others
 from hubsight.llm.neighbours import near_groups
 from hubsight.session import stored
 
@@ -65,8 +65,9 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", shingle: int = 3)
     return docs.select(*others(docs, ["fingerprint"]), simhash(f"`{text_col}`").alias("fingerprint"))
 
 
-def _block_keys(radius: int) -> list[Column]:
-    return [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks(radius)]
+def _block_keys(radius: int) -> Column:
+    # One hashed key sorts faster than two columns; two blocks under one hash would only add comparisons.
+    return F.array(*[F.xxhash64(F.lit(i), F.col("mark").bitwiseAND(F.lit(m))) for i, m in enumerate(covering_masks(radius))])
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,7 +84,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                      shingle=shingle).drop("text"), "fingerprints")
     # Copies share a fingerprint and are represented by the smallest id among them.
     leaders = (prints.filter("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")))
-    groups = near_groups(leaders, _block_keys(max_bits), max_bits)
+    groups = near_groups(leaders.select("id", F.col("fingerprint").alias("mark")), _block_keys(max_bits),
+                         lambda x, y: bits_apart(x, y) <= max_bits)
     placed = (leaders.join(groups, leaders.id == groups.node, "left")
               .select(F.col("fingerprint").alias("print"), F.coalesce("component", "id").alias("component_id")))
     return (prints.join(placed, prints.fingerprint == placed.print, "left")

@@ -66,6 +66,35 @@ def test_repeated_lines_leave_and_others_stay(docs):
     assert found[11]["text"] == before[11] and found[9]["text"] == before[9]
 
 
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_similar_lines_are_found(spark):
+    """Of made-up lines of 1 to 100 words with a fifth of the words or a few letters changed, nearly all similar ones go."""
+    pick = random.Random(5)
+    stock = ["".join(pick.choice("aeinorstlmdk") for _ in range(pick.randrange(2, 10))) for _ in range(3000)]
+    pairs = []
+    for n in (1, 2, 3, 5, 8, 10, 15, 25, 50, 100):
+        for i in range(24):
+            line = [pick.choice(stock) for _ in range(n)]
+            if i % 2:
+                other = " ".join(pick.choice(stock) if pick.random() < 0.17 else w for w in line)
+            else:
+                other = "".join("z" if x != " " and pick.random() < 0.04 else x for x in " ".join(line))
+            pairs.append((n, " ".join(line), other))
+    rows = [(2 * i + k, pair[k + 1]) for i, pair in enumerate(pairs) for k in range(2)]
+    found = {r["doc_id"]: r["n_removed"] for r in lines.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    similar = [(n, found[2 * i + 1]) for i, (n, a, b) in enumerate(pairs) if edits(a, b) * 5 <= max(len(a), len(b))]
+    assert len(similar) > 150 and all(gone for n, gone in similar if n < 4)
+    assert sum(gone for _, gone in similar) >= 0.98 * len(similar)
+
+
 def test_long_lines_by_parts(spark):
     """Parts never make two lines look closer than they are, and hardly any farther where a few words were changed or put in."""
     rows = []
