@@ -33,6 +33,8 @@ RARE = 16
 SHORT = 24
 #: Characters from which on a line has enough words for its fingerprint to tell.
 TELLING = 100
+#: Bits of a fingerprint, as many as can be counted in lines of any length.
+BITS = 62
 #: Characters of the parts in which long lines are compared first.
 PART = 256
 #: Characters at the end of a part by which the place is found again in the other line.
@@ -58,6 +60,13 @@ def _majority(hashes: str, lane: int) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), map(bits, range(lane)))
 
 
+def _fingerprint(hashes: str) -> Column:
+    """SimHash of ``BITS`` bits, the same ones whatever the number of hashes."""
+    size = F.size(hashes)
+    bits = F.when(size < 1 << 6, _majority(hashes, 7)).when(size < 1 << 8, _majority(hashes, 9)).otherwise(_majority(hashes, 31))
+    return bits.bitwiseAND(F.lit((1 << BITS) - 1))
+
+
 def _word_runs(line_words: str) -> Column:
     """Hashes of up to ``RUNS`` runs of two words, the same ones in similar lines; the last word is a run of its own."""
     def run(word: Column, i: Column) -> Column:
@@ -93,7 +102,7 @@ def _may_be_similar(similarity: float) -> Callable[[Column, Column], Column]:
     of the bits; three and a half standard deviations more are let through.
     """
     part = acos(similarity) / pi
-    bits = round(63 * part + 3.5 * sqrt(63 * part * (1 - part)))
+    bits = round(BITS * part + 3.5 * sqrt(BITS * part * (1 - part)))
 
     def near(x: Column, y: Column) -> Column:
         longer, shorter = F.greatest(x["length"], y["length"]), F.least(x["length"], y["length"])
@@ -190,9 +199,8 @@ def deduplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     keyed = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")) \
         .withColumn("print", F.xxhash64("text"))
-    fingerprint = F.when(F.size("h") < 1 << 6, _majority("h", 7)).when(F.size("h") < 1 << 8, _majority("h", 9)).otherwise(_majority("h", 31))
     told = (_hashed(_lines(keyed)).withColumn("line", F.array_join("words", " "))
-            .select("place", "line_id", F.struct(fingerprint.alias("fingerprint"), F.length("line").alias("length")).alias("mark"),
+            .select("place", "line_id", F.struct(_fingerprint("h").alias("fingerprint"), F.length("line").alias("length")).alias("mark"),
                     F.when(F.length("line") > SHORT, _word_runs("words"))
                     .otherwise(F.concat(_word_runs("words"), _character_runs("line", similarity))).alias("runs")))
     distinct = stored(told.groupBy("line_id").agg(F.min("place").alias("place"), F.first("mark").alias("mark"),

@@ -95,6 +95,11 @@ def test_similar_lines_are_found(spark):
     assert sum(gone for _, gone in similar) >= 0.98 * len(similar)
 
 
+def test_fingerprints_use_the_same_bits_at_every_length(spark):
+    rows = spark.createDataFrame([([-1] * n,) for n in (1, 63, 64, 255, 256, 1000)], "h array<long>")
+    assert {r[0] for r in rows.select(lines._fingerprint("h")).collect()} == {(1 << 62) - 1}
+
+
 def test_long_lines_by_parts(spark):
     """Parts never make two lines look closer than they are, and hardly any farther where a few words were changed or put in."""
     rows = []
