@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
-from hubsight.llm.queries import tokenizer_definition
+from hubsight.llm.queries import token_digests, tokenizer_definition
 from hubsight.session import new_work_path
 
 DOCS = "doc_id long, text string, lang string, source string, KEPT string"
@@ -195,6 +195,13 @@ def test_tokens_equal_the_library(spark, docs):
     assert {r["doc_id"]: r["decoded"] for r in rows}[7] == "one two " and len(rows) == docs.count()
 
 
+def test_digests_of_decoded_text(spark, tmp_path):
+    spark.createDataFrame([(1, "Grüße, 🤖"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in token_digests(spark, str(tmp_path)).collect()}
+    assert found[1]["text_sha256"] == hashlib.sha256("grüße , 🤖 ".encode()).hexdigest() != found[1]["decoded_sha256"]
+    assert found[2]["text_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
 def test_quality_measures_equal_brute_force(docs):
     for r in quality.quality_rules(docs).collect():
         text = r["text"] or ""
