@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
 from hubsight.llm.queries import token_digests, tokenizer_definition
 from hubsight.session import new_work_path
@@ -56,6 +57,12 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert found[3]["fingerprint"] == found[5]["fingerprint"] == 0 and group[1] == 0
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, invented(1, 50)), (1, invented(1, 50)), (2, invented(1, 50)), (3, invented(2, 50)), (None, "a"), (None, "a")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 0, 1, 3]
+
+
 def test_repeated_lines_leave_and_others_stay(docs):
     found = {r["doc_id"]: r for r in lines.deduplicate_lines(docs).collect()}
     before = {r["doc_id"]: r["text"] for r in docs.collect()}
