@@ -76,16 +76,18 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     Pairs with a cosine of ``least`` or more are linked; ``n_links`` counts a
     vector's links, ``component_id`` is the smallest id that links reach, and
     ``kept`` marks the vector of that id.  Vectors that are null, empty, zero,
-    of another length than most, or hold null or non-finite numbers link with
-    nothing.  Ids are expected to be distinct; a row without one links with
+    or hold null or non-finite numbers link with nothing, and vectors of
+    different lengths don't link with each other.  Ids are expected to be distinct; a row without one links with
     nothing and belongs to no component.
     """
     table = rows.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
     whole = table.filter(F.col("id").isNotNull() & F.col("vector").isNotNull()
                          & ~F.exists("vector", lambda x: F.coalesce(F.isnan(x), F.lit(True))))
-    n, dims = whole.agg(F.count(F.lit(1)), F.mode(F.size("vector"), deterministic=True)).first()
-    links = _links(whole, n, dims, least, trees, leaf, spill, seed) if n and dims else \
-        table.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    lengths = whole.groupBy(F.size("vector").alias("dims")).count().filter("dims > 0 and count > 1").orderBy("dims").collect()
+    links = table.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    # Every length has a forest of its own.
+    for dims, n in lengths:
+        links = links.union(_links(whole.filter(F.size("vector") == dims), n, dims, least, trees, leaf, spill, seed))
     links = stored(links, "vector_links")
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("end")).agg(F.count(F.lit(1)).alias("links"))
     groups = connected_components(links)

@@ -187,6 +187,12 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in range(len(stack), len(rows)))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, float(i), 0.0]) for i in range(4)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [-1.0, 2.0])]
+    found = {r["id"]: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found[11]["component_id"] == 10 and found[10]["n_links"] == found[11]["n_links"] == 1 and found[12]["n_links"] == 0
+
+
 def test_tokens_equal_the_library(spark, docs):
     definition = tokenizer_definition()
     library, own = Tokenizer.from_str(definition), bpe.Transducer(definition)
