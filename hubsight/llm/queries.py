@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
+from hubsight.llm import archive, bpe, language, lines, mixing, pieces, quality, resampling, simhash, urls, vectors
 from hubsight.session import drop_at_exit, new_work_path
 
 #: Hosts and paths whose verdict is settled.
@@ -70,6 +70,15 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("named", 256).alias("decoded_sha256"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digests of the SentencePiece ids of every document, and of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model, read_back=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.quality_rules(_table(spark, data_dir, "documents"), carry=["doc_id"])
@@ -79,8 +88,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from learning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    models = language.learn(docs.filter(~held_out), pieces)
+    vocabulary = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    models = language.learn(docs.filter(~held_out), vocabulary)
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), models).drop("text")
 
 
