@@ -311,6 +311,11 @@ def place_area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.place_area_summary(geocoded, touching, inside)
 
 
+def nearest_active_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.nearest_active_hub(_geocoded_places(spark, data_dir), features.hub_status(cleaned(spark, data_dir)),
+                                      read_table(spark, data_dir, "hub_locations"))
+
+
 def area_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.area_participation(features_table(spark, data_dir), read_table(spark, data_dir, "hub_locations"),
                                        _areas(spark, data_dir))
