@@ -40,6 +40,12 @@ CLEAN_COLUMNS = [
     "referral_participants", "engaged_count",
     "day", "month", "year", "week_of_year", "start_hour",
 ]
+CLEAN_SCHEMA = """hub_random_id long, programme_id long, programme_name string, programme_category_id long,
+    activity_date date, start_time int, end_time int,
+    school_volunteers double, hub_volunteers double, external_volunteers double,
+    child_participants int, adult_participants int, dss_client_participants int,
+    referral_participants int, engaged_count int,
+    day string, month int, year int, week_of_year int, start_hour int"""
 CLEAN_SORT = ["activity_date", "start_time", "end_time", "programme_id", "hub_random_id"]
 
 
@@ -222,6 +228,10 @@ def clean_activity(raw: DataFrame, p: float = TRIM_QUANTILE, base_year: int = BA
     return imputed.select(*CLEAN_COLUMNS)
 
 
-def sort_clean(df: DataFrame) -> DataFrame:
+def clean_order() -> list[Column]:
     """Order of the written clean table: date, times, programme, hub; nulls last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in CLEAN_SORT])
+    return [F.col(c).asc_nulls_last() for c in CLEAN_SORT]
+
+
+def sort_clean(df: DataFrame) -> DataFrame:
+    return df.orderBy(*clean_order())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hubsight.functions import calendar as cal
 from hubsight.functions.na import safe_ratio
+from hubsight.operators.quantiles import exact_quantiles
 
 VOLUNTEER_MEASURES = ["annual_school_volunteer", "annual_hub_volunteer",
                       "annual_external_volunteer", "annual_volunteer_all"]
@@ -49,11 +50,9 @@ def box_summary(values: DataFrame, group_cols: list[str], value_col: str = "valu
     the values beyond the whiskers.  Null values are ignored.
     """
     v = values.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    quartiles = v.groupBy(*group_cols).agg(
-        F.percentile(F.col("_v"), [0.25, 0.5, 0.75]).alias("_q"),
-        F.count(F.lit(1)).alias("n"),
-    ).select(*[F.col(k).alias(f"_k_{k}") for k in group_cols], "n",
-             F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quartiles = exact_quantiles(v, group_cols, "_v", [0.25, 0.5, 0.75]).select(
+        *[F.col(k).alias(f"_k_{k}") for k in group_cols], "n", F.col("quantiles")[0].alias("q1"),
+        F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"))
     joined = v.join(quartiles, _key_match(v, quartiles, group_cols), "inner")
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - 1.5 * iqr
@@ -78,8 +77,8 @@ def volunteer_box_summary(features: DataFrame, trim_quantile: float = 0.999,
     """Box statistics of hub-year volunteer totals by measure and year, values trimmed
     below each measure's ``trim_quantile`` (over all years)."""
     long = _long(features, measures or VOLUNTEER_MEASURES).filter(F.col("value").isNotNull())
-    limits = long.groupBy(F.col("measure").alias("_k_measure")).agg(
-        F.percentile(F.col("value"), F.lit(trim_quantile)).alias("_limit"))
+    limits = exact_quantiles(long, ["measure"], "value", [trim_quantile]).select(
+        F.col("measure").alias("_k_measure"), F.col("quantiles")[0].alias("_limit"))
     kept = (long.join(limits, long["measure"] == limits["_k_measure"], "inner")
                 .filter(F.col("value") < F.col("_limit")).drop("_k_measure", "_limit"))
     return box_summary(kept, ["measure", "year"]).select("measure", "year", *BOX_COLUMNS)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsight.operators import changes, cleaning, features, quality, regression, reports, segments, spatial
-from hubsight.session import drop_at_exit, new_work_path, stored
+from hubsight.session import file_system, new_work_path, stored
 from hubsight.streaming import updates as streams
-from hubsight.sources import export
+from hubsight.sources import export, versions
 from hubsight.sources.tables import read_table, table_path
 
 
@@ -24,17 +24,35 @@ def raw_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_raw")
 
 
+def _version(spark: SparkSession, data_dir: str, name: str, inputs: list[str], write, out_dir: str | None = None) -> str:
+    """Folder of the current version of a table made from tables of the data folder; ``write`` makes it if they changed."""
+    root = out_dir or versions.tables_dir(spark, name, data_dir)
+    state = versions.input_state(spark, *[table_path(data_dir, t) for t in inputs])
+    return versions.kept_version(spark, root, state, write)
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(cleaning.clean_activity(raw_activity(spark, data_dir)), "clean_activity")
+    """The clean table, written once for all jobs: sorted, and in one folder a year, so that jobs read only theirs."""
+    def write(folder: str) -> None:
+        clean = cleaning.clean_activity(raw_activity(spark, data_dir))
+        versions.write_sorted(clean, folder, cleaning.clean_order(), split_by="year")
+
+    folder = _version(spark, data_dir, "clean_activity", ["activity_raw"], write)
+    return spark.read.schema(cleaning.CLEAN_SCHEMA).parquet(folder).select(*cleaning.CLEAN_COLUMNS)
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(features.hub_year_features(cleaned(spark, data_dir)), "hub_year_features")
+    """The hub-year feature table, written once for all jobs."""
+    return spark.read.parquet(_version(
+        spark, data_dir, "hub_year_features", ["activity_raw"],
+        lambda folder: features.hub_year_features(cleaned(spark, data_dir)).write.parquet(folder)))
 
 
 def _trimmed_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(cleaning.with_calendar(cleaning.quantile_trim(raw_activity(spark, data_dir))),
-                       "trimmed_activity")
+    raw = raw_activity(spark, data_dir).select(
+        "activity_id", "hub_random_id", *cleaning.PROGRAMME_KEY, "activity_date", "start_time",
+        *cleaning.PARTICIPANT_COLUMNS, *cleaning.VOLUNTEER_COLUMNS)
+    return stored(cleaning.with_calendar(cleaning.quantile_trim(raw)), "trimmed_activity")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -205,19 +223,25 @@ def merged_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.merge_activity_updates(target, read_table(spark, data_dir, "activity_updates"))
 
 
+FEED = ["activity_raw", "activity_updates"]
+
+
+def _merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the current version of the merged table (``activity``) and the rejected changes (``rejects``)."""
+    def write(folder: str) -> None:
+        feed = changes.normalised_changes(read_table(spark, data_dir, "activity_updates"))
+        changes.orphan_changes(feed, raw_activity(spark, data_dir)).write.parquet(f"{folder}/rejects")
+        merged_activity(spark, data_dir).write.parquet(f"{folder}/activity")
+
+    return _version(spark, data_dir, "merged_activity", FEED, write, out_dir)
+
+
 def merge_activity_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the merged activity table and the rejected changes below ``out_dir``; read the table back.
+    """Put the merged activity table and the rejected changes in place of the previous ones; read the table back.
 
-    Nothing is replaced: each run takes a folder of its own and fails if a table stands there already.
+    They are versions below ``out_dir`` (see ``sources.versions``).  A rerun on the same input changes nothing.
     """
-    out = (out_dir or new_work_path(spark, "merge")).rstrip("/")
-    target = raw_activity(spark, data_dir)
-    feed = changes.normalised_changes(read_table(spark, data_dir, "activity_updates"))
-    merged_activity(spark, data_dir).write.parquet(f"{out}/activity")
-    changes.orphan_changes(feed, target).write.parquet(f"{out}/rejects")
-    if out_dir is None:
-        drop_at_exit(spark, out)
-    return spark.read.parquet(f"{out}/activity").select(*changes.MERGED_COLUMNS)
+    return spark.read.parquet(f"{_merge(spark, data_dir, out_dir)}/activity").select(*changes.MERGED_COLUMNS)
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,15 +249,17 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_hub_year_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table of the merged activities to ``out_dir``, a folder that must be new, and read it back."""
-    merged = stored(merged_activity(spark, data_dir).drop("applied_change_id"), "merged_activity")
-    clean = stored(cleaning.clean_activity(merged), "clean_activity")
-    refreshed = features.hub_year_features(clean).select(
+    """Put the feature table of the merged activities in place of the previous one, a version below ``out_dir``.
+
+    Without new changes the table stays as it is.
+    """
+    def write(folder: str) -> None:
+        merged = spark.read.parquet(f"{_merge(spark, data_dir)}/activity").drop("applied_change_id")
+        clean = stored(cleaning.clean_activity(merged), "clean_activity")
+        features.hub_year_features(clean).write.parquet(folder)
+
+    return spark.read.parquet(_version(spark, data_dir, "refreshed_features", FEED, write, out_dir)).select(
         "hub_random_id", "year", "annual_prtcpnt_all", "annual_activity_count", "annual_volunteer_all")
-    if out_dir is None:
-        return stored(refreshed, "refreshed_features")
-    refreshed.write.parquet(out_dir)
-    return spark.read.parquet(out_dir)
 
 
 def _change_files(data_dir: str) -> str:
@@ -244,12 +270,17 @@ def _change_files(data_dir: str) -> str:
 def stream_activity_updates_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the change feed of a data folder into a winners sink, then apply it.
 
-    A later run with the same ``out_dir`` takes up where the last one stopped and reads only new files.
+    A later run with the same ``out_dir`` takes up where the last one stopped and reads only new files.  Changes of
+    unknown activities go, with a reason, to a table of rejects below ``out_dir``, each run in place of the last.
     """
     work = out_dir or new_work_path(spark, "activity_updates_stream")
     query = streams.stream_winning_changes(spark, _change_files(data_dir), f"{work}/sink", f"{work}/checkpoint")
     query.awaitTermination()
-    target = quality.latest_activity_rows(raw_activity(spark, data_dir))
+    raw = raw_activity(spark, data_dir)
+    state = versions.input_state(spark, table_path(data_dir, "activity_raw"), f"{work}/sink")
+    versions.kept_version(spark, f"{work}/rejects", state,
+                          lambda folder: streams.stream_rejects(spark, raw, f"{work}/sink").write.parquet(folder))
+    target = quality.latest_activity_rows(raw)
     return streams.current_activity_table(spark, target, f"{work}/sink").select(*changes.MERGED_COLUMNS)
 
 
@@ -442,10 +473,13 @@ def drivers_external_volunteers(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------------ ingest
 
 def ingest_activity_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the valid export rows by year (and the quarantine) below ``out_dir``; read the table back."""
-    out = (out_dir or new_work_path(spark, "activity_export")).rstrip("/")
-    export.write_activity_export(raw_activity(spark, data_dir), f"{out}/activity", f"{out}/quarantine")
-    table = spark.read.parquet(f"{out}/activity")
+    """Put the valid export rows, by year, and the quarantine in place of the previous ones; read the table back.
+
+    Both stand in one version below ``out_dir``, as ``activity`` and ``quarantine``.
+    """
+    folder = _version(spark, data_dir, "activity_export", ["activity_raw"], lambda folder: export.write_activity_export(
+        raw_activity(spark, data_dir), f"{folder}/activity", f"{folder}/quarantine"), out_dir)
+    table = spark.read.parquet(f"{folder}/activity")
     return table.withColumn("year", F.col("year").cast("int")).select(*export.ACTIVITY_COLUMNS)
 
 
@@ -453,9 +487,8 @@ def ingest_activity_export(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def _written(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    files, marker = file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(marker)
 
 
 def batch_tables(spark: SparkSession, clean: DataFrame) -> dict:
@@ -506,11 +539,9 @@ def hub_analysis_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     a rerun after a stop resumes at the first unwritten table; a table whose
     write failed part-way is overwritten whole.
     """
-    out = (out_dir or new_work_path(spark, "hub_analysis")).rstrip("/")
-    clean_path = f"{out}/_cleaned"
-    if not _written(spark, clean_path):
-        cleaning.clean_activity(raw_activity(spark, data_dir)).write.mode("overwrite").parquet(clean_path)
-    clean = spark.read.parquet(clean_path)
+    state = versions.input_state(spark, table_path(data_dir, "activity_raw"))
+    out = (out_dir or f"{versions.tables_dir(spark, 'hub_analysis', data_dir)}/{state}").rstrip("/")
+    clean = cleaned(spark, data_dir)
     counts = []
     for name, build in batch_tables(spark, clean).items():
         path = f"{out}/{name}"

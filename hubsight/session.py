@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_own_paths: set[str] = set()
+
 
 def build_session(master: str | None = None, app_name: str = "hubsight",
                   shuffle_partitions: int | None = None, extra_conf: dict | None = None) -> SparkSession:
@@ -64,13 +66,28 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the shared work folder."""
-    return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _own_paths.add(path)
+    return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """Spark's file system for a path, and the path as that takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table now; only paths that ``new_work_path`` gave to this process are accepted."""
+    _own_paths.remove(path)
+    files, hadoop_path = file_system(spark, path)
+    files.delete(hadoop_path, True)
 
 
 def drop_at_exit(spark: SparkSession, path: str) -> None:
     """Have Spark's file system delete ``path``, a table this run wrote, when the application ends."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    files, hadoop_path = file_system(spark, path)
+    files.deleteOnExit(hadoop_path)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

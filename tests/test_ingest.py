@@ -7,13 +7,14 @@ import tempfile
 from hubsight.plans import jobs
 from hubsight.session import new_work_path
 from hubsight.sources import export, read_activity_csv, unfit_values
+from hubsight.sources.versions import current_version
 
 
 def test_rows_are_kept_or_quarantined_and_rerun_replaces(spark, small_dir):
     out = tempfile.mkdtemp(prefix="ingest-")
     first = jobs.ingest_activity_export(spark, small_dir, out).count()
     second = jobs.ingest_activity_export(spark, small_dir, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{current_version(spark, out)}/quarantine")
     assert second.columns == export.ACTIVITY_COLUMNS
     assert second.count() == first
     assert first + quarantine.count() == jobs.raw_activity(spark, small_dir).count()

@@ -6,6 +6,7 @@ from compare import normalise_rows
 from hubsight.plans import jobs
 from hubsight.session import new_work_path
 from hubsight.sources import read_table, table_path
+from hubsight.sources.versions import current_version
 
 
 def test_streamed_updates_equal_batch_merge(spark, small_dir):
@@ -29,13 +30,24 @@ def test_streams_resume_and_merge_keeps_rejects(spark, small_dir):
     merged = jobs.merge_activity_updates(spark, data_dir, f"{out}/merged")
     assert normalise_rows(applied.collect()) == normalise_rows(merged.collect())
     assert normalise_rows(daily.collect()) == normalise_rows(jobs.stream_hub_daily_changes(spark, data_dir).collect())
-    rejects = spark.read.parquet(f"{out}/merged/rejects")
-    assert rejects.filter("change_id = -1 and reason is not null").count() == 1
-    assert rejects.join(raw, "activity_id").count() == 0
+    for place in (f"{current_version(spark, f'{out}/merged')}/rejects", current_version(spark, f"{out}/apply/rejects")):
+        rejects = spark.read.parquet(place)
+        assert rejects.filter("change_id = -1 and reason is not null").count() == 1
+        assert rejects.join(raw, "activity_id").count() == 0
 
 
 def test_refresh_without_new_changes_gives_the_same_table(spark, small_dir):
     out = new_work_path(spark, "refreshed")
     written = jobs.refresh_hub_year_features(spark, small_dir, out)
     assert normalise_rows(written.collect()) == normalise_rows(jobs.refresh_hub_year_features(spark, small_dir).collect())
-    assert spark.read.parquet(out).count() == written.count() > 0
+    first = current_version(spark, out)
+    assert normalise_rows(jobs.refresh_hub_year_features(spark, small_dir, out).collect()) == normalise_rows(written.collect())
+    assert current_version(spark, out) == first and spark.read.parquet(first).count() == written.count() > 0
+
+
+def test_merging_again_changes_nothing(spark, small_dir):
+    out = new_work_path(spark, "merged_twice")
+    once = normalise_rows(jobs.merge_activity_updates(spark, small_dir, out).collect())
+    first = current_version(spark, out)
+    assert normalise_rows(jobs.merge_activity_updates(spark, small_dir, out).collect()) == once
+    assert current_version(spark, out) == first
