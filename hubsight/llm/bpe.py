@@ -18,19 +18,22 @@ import json
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from hubsight.llm.columns import others
 
 #: Words and token seams remembered by a Python worker before it starts afresh.
 REMEMBERED = 200_000
+#: Documents handed back to Spark at a time.
+ROWS = 250
 #: The last Latin letter that all versions of Unicode treat alike.
 LATIN = "\u024f"
 
@@ -208,46 +211,64 @@ class Transducer:
             ids.extend(chain.from_iterable(map(self.words.__getitem__, words)))
         return np.array(ids, np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Readable text: bytes through an incremental decoder, a blank at each end of a word."""
-        back = {c: b for b, c in self.bytes.items()}
-        decoder, out = codecs.getincrementaldecoder("utf-8")("replace"), []
-        for i in ids:
-            token = self.tokens[i]
+    @cached_property
+    def _readable(self) -> list[bytes]:
+        """The bytes of each token id, with a blank after a word or a special token."""
+        back, end = {c: b for b, c in self.bytes.items()}, self.suffix
+        table = [b""] * (max(self.tokens) + 1)
+        for i, token in self.tokens.items():
             if token in self.special:
-                out += [decoder.decode(b"", True), token, " "]
-                continue
-            ends = bool(self.suffix) and token.endswith(self.suffix)
-            body = token[:-len(self.suffix)] if ends else token
-            out.append(decoder.decode(bytes(back[c] for c in body), ends))
-            out.append(" " * ends)
-        return "".join(out) + decoder.decode(b"", True)
+                table[i] = token.encode() + b" "
+            elif end and token.endswith(end):
+                table[i] = bytes(back[c] for c in token[:-len(end)]) + b" "
+            else:
+                table[i] = bytes(back[c] for c in token)
+        return table
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """Readable text: some tokens' bytes at a time through an incremental decoder, a blank at each end of a word."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        return "".join(decoder.decode(b"".join(map(self._readable.__getitem__, some))) for some in batched(ids, 4096)
+                       ) + decoder.decode(b"", True)
 
     def names(self, ids: Iterable[int]) -> str:
         """The tokens themselves with blanks between, which is how a tokenizer file without a decoder shows ids."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def encode(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids``; a null text has none.  An input column of that name gives way."""
-    transducer = Transducer(definition)
-
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids = [transducer.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-
-    return docs.select(*others(docs, ["token_ids"]), encoded(f"`{text_col}`").alias("token_ids"))
+def encode(docs: DataFrame, definition: str, text_col: str = "text", read_back: bool = False) -> DataFrame:
+    """Replace a text by ``token_ids``; a null text has none.
 
-
-def decode(rows: DataFrame, definition: str, names: bool = False) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``; with ``names`` the tokens as the vocabulary spells them."""
+    With ``read_back`` the ids are decoded in the same pass: ``decoded`` is
+    their text, ``named`` the tokens as the vocabulary spells them.  Other
+    input columns stay, but for those named like a result.
+    """
+    transducer = Transducer(definition)
+    names = ["token_ids", *(["decoded", "named"] if read_back else [])]
+    kept = docs.select(docs[f"`{text_col}`"], *others(docs, [text_col, *names]))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                texts, *rest = batch.slice(start, ROWS).columns
+                ids = [transducer.encode(t.as_py() or "") for t in texts]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                results = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))]
+                if read_back:
+                    lists = [i.tolist() for i in ids]
+                    results += [pa.array(map(read, lists), pa.string()) for read in (transducer.decode, transducer.names)]
+                yield pa.RecordBatch.from_arrays([*rest, *results], [*batch.schema.names[1:], *names])
+
+    added = [T.StructField(n, T.ArrayType(T.IntegerType()) if n == "token_ids" else T.StringType()) for n in names]
+    return kept.mapInArrow(encoded, T.StructType([*kept.schema.fields[1:], *added]))
+
+
+def decode(rows: DataFrame, definition: str) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``; null where these are null."""
     transducer = Transducer(definition)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        read = transducer.names if names else transducer.decode
-        return pa.array([read(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists], pa.string())
+        return pa.array([transducer.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists], pa.string())
 
     return rows.select(*others(rows, ["decoded"]), decoded("token_ids").alias("decoded"))

@@ -61,11 +61,9 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of the tokens of every document, encoded and decoded again by name and to text."""
-    definition = tokenizer_definition()
-    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), definition).drop("text")
-    named = bpe.decode(encoded, definition, names=True).withColumnRenamed("decoded", "named")
-    decoded = bpe.decode(named, definition)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, tokenizer_definition(), read_back=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("named", 256).alias("decoded_sha256"), F.sha2("decoded", 256).alias("text_sha256"))
 
