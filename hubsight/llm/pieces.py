@@ -12,7 +12,7 @@ for good, and every position is left at most once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from hubsight.llm.bpe import Remembered
+from hubsight.llm.bpe import REMEMBERED, Remembered
 from hubsight.llm.columns import others
 
 #: What stands for a blank inside pieces.
@@ -34,6 +34,25 @@ CHOICES = 500_000
 ROWS = 250
 
 
+class Recent(Remembered):
+    """Results that outlast a fresh start if they are asked for again before the next, as those of frequent words are."""
+
+    def __init__(self, function: Callable[[str], bytes], longest: int):
+        super().__init__(function, longest)
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= self.longest:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PieceCodec:
     """Encoder and decoder for the content of a model file.
 
@@ -69,7 +88,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.reach = max(map(len, self.scores))
         self.stretch = self._stretches()
-        self.known = Remembered(self._encoded, LONGEST_REMEMBERED)
+        self.known = Recent(self._encoded, LONGEST_REMEMBERED)
         self.packed = Remembered(self._packed, 2 * LONGEST_REMEMBERED)
         self.choices: dict[tuple[str, str], str] = {}
         self.beginnings: dict[str, str] = {}
