@@ -83,8 +83,8 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     ``labels`` mark good documents with 1 in ``good_col``.  ``share`` of the
     documents is drawn; by default as large a share as the good ones have
     among the labelled.  Null and blank texts have weight 0 in logarithms and
-    are never drawn.  Rows with equal ids are drawn together, and without good
-    documents nothing is drawn.
+    are never drawn.  Rows with equal ids are drawn together.  Without good
+    documents, or if the share comes to less than half a document, nothing is drawn.
     """
     good = labels.filter((F.col(f"`{good_col}`") == 1) & F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"))
     targets = np.array([r["id"] for r in good.orderBy(F.xxhash64("id"), "id").limit(TARGETS).collect()], np.int64)
@@ -102,8 +102,10 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11).cast("double") + 0.5) / 2.0 ** 53
     weighed = stored(rows.select("id", weigh("text").alias("log_weight"))
                      .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "importance_weights")
-    last = kth_largest(weighed, "key", round(share * weighed.count())) if len(targets) else None
-    if last is None:
-        last = weighed.agg(F.min("key")).first()[0] if len(targets) and share > 0 else None
+    wanted = round(share * weighed.count()) if len(targets) else 0
+    last = kth_largest(weighed, "key", wanted)
+    if last is None and wanted:
+        # More are wanted than have a weight, so all of these are drawn.
+        last = weighed.agg(F.min("key")).first()[0]
     kept = F.col("key") >= F.lit(last) if last is not None else F.lit(False)
     return weighed.select("id", F.coalesce("log_weight", F.lit(0.0)).alias("log_weight"), F.coalesce(kept, F.lit(False)).alias("kept"))

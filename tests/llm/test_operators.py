@@ -248,6 +248,8 @@ def test_resampling_prefers_the_target(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(30)] + [(100 + i, 0) for i in range(20)], "doc_id long, quality int")
     kept = {r["id"] for r in resampling.resample(rows, labels).filter("kept").collect()}
     assert len(kept) == 61 and set(range(60)) <= kept and not {500, 501} & kept
+    for share, drawn in ((0.001, 0), (1.0, 100)):
+        assert resampling.resample(rows, labels, share=share).filter("kept").count() == drawn
     numbers = spark.createDataFrame([(float(x % 37),) for x in range(1000)], "x double")
     assert resampling.kth_largest(numbers, "x", 100) == sorted((x % 37 for x in range(1000)), reverse=True)[99]
 
