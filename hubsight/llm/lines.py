@@ -20,6 +20,7 @@ from math import acos, ceil, pi, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubsight.functions.geometry import let
 from hubsight.llm.columns import WORD_CHARACTER, bits_apart, others, words
 from hubsight.llm.neighbours import near_groups
 from hubsight.session import stored
@@ -39,6 +40,12 @@ BITS = 62
 PART = 256
 #: Characters at the end of a part by which the place is found again in the other line.
 PART_END = 24
+#: Edits up to which the distance of two parts takes less time to find.
+FEW_EDITS = 32
+#: Share of the runs of two words that long lines have in common if they are to be compared by edit distance.
+COMMON_RUNS = 0.15
+#: Characters a word from which on a line's words are too long to tell.
+LONG_WORD = 12
 
 
 def _majority(hashes: str, lane: int) -> Column:
@@ -137,6 +144,8 @@ def _line_texts(docs: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataF
     places = (distinct.join(asked, F.col("line_id") == F.col("asked"))
               .groupBy(F.col("place.id").alias("at_id"), F.col("place.print").alias("at_print"))
               .agg(F.collect_list(F.struct("line_id", "place.pos")).alias("places")))
+    # Written first, so that Spark knows its size and shuffles the documents only if it is large.
+    places = stored(places, "line_places")
     found = (docs.select("id", "print", F.split(F.lower("text"), "\n").alias("lines"))
              .join(places, (F.col("id") == F.col("at_id")) & (F.col("print") == F.col("at_print")))
              .select(F.inline(F.transform("places", lambda p: F.struct(
@@ -152,37 +161,66 @@ def _distance_by_parts(x: str, y: str) -> Column:
     ``x`` is cut into equal parts.  ``y`` is cut where the end of each part is
     found again, so that parts stay abreast after words were put in or left out.
     """
-    last = F.floor(F.length(x) / PART).cast("int")
-
-    def step(s: Column, i: Column) -> Column:
-        part = F.substring(F.col(x), i * PART + 1, F.lit(PART))
-        ahead = F.substring(F.col(y), s["at"] + 1, F.when(i == last, F.length(y)).otherwise(2 * PART))
-        end = F.right(part, F.lit(PART_END))
+    def pieces(line: str) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+
+    def step(v: Column, s: Column, part: Column, i: Column) -> Column:
+        # Taken from the few pieces around the place: finding it in the whole line would mean counting from its start.
+        last = i == F.size(v["x"]) - 1
+        near_by = F.slice(v["y"], F.floor(s["at"] / PART).cast("int") + 1, F.when(last, F.size(v["y"]) + 1).otherwise(3))
+        rest = F.substr(F.array_join(near_by, ""), s["at"] % PART + 1)
+        return let(F.struct(F.when(last, rest).otherwise(F.left(rest, F.lit(2 * PART))).alias("ahead"), part.alias("part"), last.alias("last")),
+                   lambda w: measured(s, w))
+
+    def measured(s: Column, w: Column) -> Column:
+        end = F.right(w["part"], F.lit(PART_END))
         # Repetitive text holds the same end more than once; that nearest to where it should be counts.
-        near, any_place = (F.call_function("locate", end, ahead, F.lit(k)) for k in (PART - 3 * PART_END, 1))
+        near, any_place = (F.call_function("locate", end, w["ahead"], F.lit(k)) for k in (PART - 3 * PART_END, 1))
         found = F.when(near > 0, near).otherwise(any_place)
-        cut = F.when(i == last, F.length(y)).when(found > 0, found + PART_END - 1).otherwise(PART)
-        return F.struct((s["at"] + F.least(cut, F.length(ahead))).alias("at"),
-                        (s["total"] + F.levenshtein(part, F.substring(ahead, F.lit(1), cut))).alias("total"))
+        cut = F.when(w["last"], F.length(w["ahead"])).when(found > 0, found + PART_END - 1).otherwise(PART)
+        return let(F.left(w["ahead"], cut), lambda abreast: F.struct(
+            (s["at"] + F.length(abreast)).alias("at"), (s["total"] + distance(w["part"], abreast)).alias("total")))
+
+    def distance(part: Column, abreast: Column) -> Column:
+        few = F.levenshtein(part, abreast, FEW_EDITS)
+        return F.when(few >= 0, few).otherwise(F.levenshtein(part, abreast))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("total"))
+    return let(F.struct(pieces(x).alias("x"), pieces(y).alias("y")), lambda v: F.aggregate(
+        F.transform(v["x"], lambda part, i: F.struct(part.alias("part"), i.alias("i"))), start,
+        lambda s, p: step(v, s, p["part"], p["i"]), lambda s: s["total"]))
 
-    return F.aggregate(F.sequence(F.lit(0), last), F.struct(F.lit(0).alias("at"), F.lit(0).alias("total")), step,
-                       lambda s: s["total"])
+
+def _share_runs(x: str, y: str) -> Column:
+    """Whether two lines have ``COMMON_RUNS`` of the runs of two words of the line with fewer in common.
+
+    Lines with a quarter of their words changed still share about half.
+    """
+    def runs(line: str) -> Column:
+        return let(F.split(line, " "), lambda ws: F.array_distinct(F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1)))))
+    return let(F.struct(runs(x).alias("x"), runs(y).alias("y")), lambda r: (
+        F.size(F.array_intersect(r["x"], r["y"])) >= COMMON_RUNS * F.least(F.size(r["x"]), F.size(r["y"]))))
 
 
 def _similar(docs: DataFrame, distinct: DataFrame, similarity: float):
     """A check of ``(a, b)`` pairs of line ids by edit distance over the longer line's length.
 
-    The time a distance takes grows with the square of the length, so long
-    lines are only compared as a whole if that of their parts can't tell.
+    The time a distance takes grows with the square of the length.  So long
+    lines must share words in the same order first, and they are only compared
+    as a whole if the distance of their parts can't tell.  Lines of a few long
+    words, which one edit in each would change, go without that first test.
     """
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line_pairs")
         texts = stored(_line_texts(docs, distinct, pairs), "line_texts")
         x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
         length = F.greatest(F.length("x"), F.length("y"))
+        blanks = F.least(*[F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit(""))) for t in (F.col("x"), F.col("y"))])
+        wordy = blanks * LONG_WORD > length
+        whole = F.expr("levenshtein(x, y, allowed) >= 0")
         return (pairs.join(x, "a").join(y, "b").withColumn("allowed", _allowed(length, similarity))
-                .filter(((length > PART) & (_distance_by_parts("x", "y") <= F.col("allowed")))
-                        | F.expr("levenshtein(x, y, allowed) >= 0"))
+                .filter(F.when(length <= PART, whole).when(wordy & ~_share_runs("x", "y"), False)
+                        .otherwise((_distance_by_parts("x", "y") <= F.col("allowed")) | whole))
                 .select("a", "b"))
     return verify
 
