@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
 from hubsight.llm.queries import token_digests, tokenizer_definition
-from hubsight.session import new_work_path
+from hubsight.session import new_work_path, stored
 
 DOCS = "doc_id long, text string, lang string, source string, KEPT string"
 
@@ -63,6 +63,18 @@ def test_one_row_of_a_repeated_document_stays(spark):
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 0, 1, 3]
 
 
+def test_stages_keep_other_columns(spark, docs):
+    """Columns named like a stage's own results pass through, with nulls and repeated rows, and without any row."""
+    named = docs.select("*", F.concat(F.lit("size of "), "doc_id").alias("size"), F.lit("b").alias("id"), F.lit("c").alias("a.b"))
+    for rows in (named, named.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stored(stage(spark, rows, ""), "stage")
+            assert rows.columns == named.columns, name
+        found = rows.collect()
+        assert all((r["KEPT"], r["size"], r["id"], r["a.b"]) == ("x", f"size of {r['doc_id']}", "b", "c") for r in found if r["doc_id"] is not None)
+        assert bool(found) == (corpus_pipeline.encode_tokens(spark, rows, "").count() > 0)
+
+
 def test_repeated_lines_leave_and_others_stay(docs):
     found = {r["doc_id"]: r for r in lines.deduplicate_lines(docs).collect()}
     before = {r["doc_id"]: r["text"] for r in docs.collect()}
