@@ -250,9 +250,11 @@ def _block_pair_sums(ks: list[int]):
 
 def silhouette_sweep(spark: SparkSession, points: DataFrame, k_max: int = 10, starts: int = 25,
                      seed: int = 123, block_size: int = 2048) -> DataFrame:
-    """Mean Euclidean silhouette of the best k-means partition for k = 1..k_max (k = 1 gives 0)."""
+    """Mean Euclidean silhouette of the best k-means partition for k = 1..k_max (k = 1 gives 0); 0 without hubs."""
     ks = list(range(2, k_max + 1))
     best = multi_start_kmeans(points, ks, starts, seed)
+    if not best:
+        return spark.createDataFrame([(k, 0.0) for k in range(1, k_max + 1)], "k int, silhouette double")
     ks = [k for k in ks if k in best]
     labelled = points
     for k in ks:
@@ -295,6 +297,37 @@ def hub_segments(points: DataFrame, year: int, k: int = 4, starts: int = 25, see
         "hub_random_id", F.lit(year).alias("year"), "cluster")
 
 
+def hub_segment_fit(points: DataFrame, segments: DataFrame) -> DataFrame:
+    """How well each hub fits its segment, the closest other segment, and the silhouette between the two.
+
+    Distances are mean squared ones to the other hubs of a segment.  They
+    follow from the segment's size, means and variances, so hubs are never
+    compared with each other.  A hub alone in its segment, or with no other
+    segment, scores 0.
+    """
+    rows = points.join(segments, "hub_random_id").filter("cluster is not null")
+    spread = sum((F.var_pop(z) for z in Z_FEATURES[1:]), F.var_pop(Z_FEATURES[0]))
+    each = rows.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), spread.alias("spread"),
+                                       F.array(*[F.avg(z) for z in Z_FEATURES]).alias("mean"))
+    # One entry for each segment.
+    known = each.agg(F.collect_list(F.struct("cluster", "n", "spread", "mean")).alias("segments"))
+
+    def distance(s: Column) -> Column:
+        squares = F.zip_with(F.array(*Z_FEATURES), s["mean"], lambda x, m: (x - m) * (x - m))
+        return F.aggregate(squares, F.lit(0.0), lambda a, x: a + x) + s["spread"]
+
+    own = F.filter("segments", lambda s: s["cluster"] == F.col("cluster"))[0]
+    others = F.transform(F.filter("segments", lambda s: s["cluster"] != F.col("cluster")),
+                         lambda s: F.struct(distance(s).alias("distance"), s["cluster"].alias("cluster")))
+    fit = rows.select("*", known.scalar().alias("segments")).select(
+        "hub_random_id", "year", "cluster", F.array_min(others).alias("next"), own["n"].alias("n"),
+        # The hub itself adds nothing to the sum of distances, only to the number of hubs.
+        F.try_divide(distance(own) * own["n"], own["n"] - 1).alias("a"))
+    b = F.col("next.distance")
+    return fit.select("hub_random_id", "year", "cluster", F.col("next.cluster").alias("next_cluster"),
+                      F.coalesce(F.try_divide(b - F.col("a"), F.when(F.col("n") > 1, F.greatest("a", b))), F.lit(0.0)).alias("silhouette"))
+
+
 def segment_profile(scaled: DataFrame, segments: DataFrame, year: int) -> DataFrame:
     """Mean scaled value of each feature per segment, rounded to 2 digits, with its sign."""
     joined = scaled.join(segments.select("hub_random_id", "cluster"), "hub_random_id")

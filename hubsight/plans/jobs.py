@@ -347,6 +347,10 @@ def nearest_active_hub(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "hub_locations"))
 
 
+def hub_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hub_area_check(read_table(spark, data_dir, "hub_locations"), _areas(spark, data_dir))
+
+
 def area_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.area_participation(features_table(spark, data_dir), read_table(spark, data_dir, "hub_locations"),
                                        _areas(spark, data_dir))
@@ -382,6 +386,11 @@ def hub_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segments_of(spark, features_table(spark, data_dir), SEGMENT_YEAR)
 
 
+def hub_segment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, features_table(spark, data_dir), SEGMENT_YEAR)
+    return segments.hub_segment_fit(points, stored(segments.hub_segments(points, SEGMENT_YEAR), "hub_segments"))
+
+
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     hyf = features_table(spark, data_dir)
     scaled = segments.scaled_hub_features(hyf, SEGMENT_YEAR)

@@ -29,6 +29,28 @@ def test_fewer_hubs_than_segments(spark):
     assert segments.hub_segments(_points(spark, values), 2019, starts=2).count() == 3
 
 
+def test_fit_equals_direct_distances(spark):
+    values = np.random.default_rng(2).normal(size=(60, 6))
+    label = np.array([1] * 30 + [2] * 20 + [4] * 9 + [5])
+    points = _points(spark, values)
+    given = spark.createDataFrame([(i, 2019, int(c)) for i, c in enumerate(label)], "hub_random_id long, year int, cluster int")
+    found = {r["hub_random_id"]: r for r in segments.hub_segment_fit(points, given).collect()}
+    squared = ((values[:, None] - values) ** 2).sum(axis=2)
+    for i, own in enumerate(label):
+        b, closest = min((squared[i, label == c].mean(), c) for c in set(label) - {own})
+        n = (label == own).sum()
+        a = squared[i, label == own].sum() / (n - 1) if n > 1 else None
+        assert found[i]["next_cluster"] == closest
+        assert found[i]["silhouette"] == pytest.approx(0.0 if a is None else (b - a) / max(a, b))
+    alone = segments.hub_segment_fit(points, given.withColumn("cluster", given.year)).collect()
+    assert {(r["next_cluster"], r["silhouette"]) for r in alone} == {(None, 0.0)}
+
+
+def test_silhouettes_without_hubs(spark):
+    none = _points(spark, np.zeros((1, 6))).limit(0)
+    assert [tuple(r) for r in segments.silhouette_sweep(spark, none, 3, 2).collect()] == [(1, 0.0), (2, 0.0), (3, 0.0)]
+
+
 def test_growth_without_a_year_counts_in_the_hubs_segment(spark):
     rates = ["cagr_annual_child_prtcpnt", "cagr_annual_adult_prtcpnt", "cagr_annual_dss_prtcpnt", "cagr_annual_referral_prtcpnt"]
     growth = spark.createDataFrame([(1, 2019, 0.5, None, None, None), (1, None, 0.5, None, None, None)],
