@@ -96,7 +96,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     draws = (blocks.select(*key, "copies", "limit", F.explode(F.sequence(F.lit(0), "copies")).alias("draw"))
              .filter("draw < copies or limit > 0"))
     draws = draws.withColumn("rank", F.row_number().over(own.orderBy("draw", F.xxhash64(salt, "draw", "block"), "block")) - 1)
-    dealt = draws.groupBy("name", "unnamed").count().collect()
+    # In a fixed order, so that a rerun deals every source the same quotas.
+    dealt = sorted(draws.groupBy("name", "unnamed").count().collect(), key=lambda r: (r["unnamed"], r["name"]))
     quotas = split_quotas(np.array([r["count"] for r in dealt], np.int64), shards, np.random.default_rng(seed)) \
         if dealt else np.zeros((shards, 0), np.int64)
     bounds = docs.sparkSession.createDataFrame(
