@@ -134,6 +134,14 @@ def test_long_lines_by_parts(spark):
     assert all(r["parts"] <= 0.2 * r["n"] for r in found if r["near"] and r["n"] > 4000)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = files.getAllFiles().mkString(" ").count("/shuffle_")
+    table = stored(spark.range(1000).groupBy(F.col("id") % 100).count(), "counts")
+    assert files.getAllFiles().mkString(" ").count("/shuffle_") <= before
+    assert table.count() == 100
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     sizes, taken, target = {}, {}, {}
