@@ -134,6 +134,16 @@ def test_long_lines_by_parts(spark):
     assert all(r["parts"] <= 0.2 * r["n"] for r in found if r["near"] and r["n"] > 4000)
 
 
+def test_long_lines_are_compared_exactly(spark):
+    """Repeated phrases, other alphabets and moved parts, all made up for the test, give the same distance as Spark's function."""
+    line = invented(3, 120)
+    pairs = [("ab " * 200, "ba " * 190), (line, line[400:] + line[:400]), (line, line[:300] + line[290:]), ("\u00e9\U0001f600x" * 90, "x\u00e9" * 150),
+             (line, line), ("", "abc"), (line, "")]
+    found = spark.createDataFrame(pairs, "x string, y string").select(
+        F.levenshtein("x", "y").alias("whole"), lines._distance_by_parts("x", "y").alias("parts")).collect()
+    assert [r["parts"] for r in found] == [r["whole"] for r in found]
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = files.getAllFiles().mkString(" ").count("/shuffle_")
