@@ -5,9 +5,9 @@ duration + term + term:day, with one indicator per level except the first
 (programme names in code-point order, days alphabetically, hours and terms
 numerically) and one indicator per pair of non-first term and day levels.
 
-The fit is distributed as normal equations: each task builds the design
-rows of its partition with NumPy and returns its partial X'X, X'y, y'y and
-row count; Spark adds the partial sums.  Only these p x p sums (p = number of
+The fit is distributed as normal equations: Spark counts activities with equal
+regressors as one weighted row, each task builds the design rows of its
+partition with NumPy and returns its partial X'X, X'y, y'y and row count; Spark adds the partial sums.  Only these p x p sums (p = number of
 model terms, fixed by the level counts) reach the driver, which drops absent
 levels and linearly dependent columns (in model order, like a pivoting QR),
 solves, and derives standard errors, t values and two-sided p-values.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hubsight.functions import calendar as cal
+from hubsight.session import stored
 
 # The per-partition functions below run in Python workers; sending this module
 # by value lets them run where the package itself is not installed.
@@ -49,10 +50,13 @@ def regression_frame(clean: DataFrame, year: int = 2019) -> DataFrame:
 
 
 def model_rows(frame: DataFrame, y: str) -> DataFrame:
+    """Activities with equal regressors as one row: their number ``n`` and the sums of the response and its square."""
     cond = F.col(y).isNotNull()
     for c in REGRESSORS:
         cond = cond & F.col(c).isNotNull()
-    return frame.filter(cond).select(*REGRESSORS, F.col(y).cast("double").alias("y"))
+    value = F.col(y).cast("double")
+    return frame.filter(cond).groupBy(*REGRESSORS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value).alias("y"), F.sum(value * value).alias("yy"))
 
 
 class Design:
@@ -121,18 +125,18 @@ def _partial_gram(design: Design):
             if len(pdf) == 0:
                 continue
             x = design.matrix(pdf)
-            y = pdf["y"].to_numpy(dtype=float)
-            xtx += x.T @ x
-            xty += x.T @ y
-            yty += float(y @ y)
-            n += len(pdf)
+            count = pdf["n"].to_numpy()
+            xtx += x.T @ (x * count[:, None])
+            xty += x.T @ pdf["y"].to_numpy(dtype=float)
+            yty += float(pdf["yy"].sum())
+            n += int(count.sum())
         yield pd.DataFrame({"xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()], "yty": [yty], "n": [n]})
     return run
 
 
 def gram_sums(rows: DataFrame, design: Design) -> tuple[np.ndarray, np.ndarray, float, int]:
     """Distributed X'X, X'y, y'y and n of the model rows."""
-    parts = rows.mapInPandas(_partial_gram(design), _GRAM_SCHEMA)
+    parts = stored(rows.mapInPandas(_partial_gram(design), _GRAM_SCHEMA), "partial_sums")
     cells = parts.select(F.posexplode("xtx").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
     rhs = parts.select(F.posexplode("xty").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
     tot = parts.agg(F.sum("yty").alias("yty"), F.sum("n").alias("n")).collect()[0]
@@ -234,7 +238,7 @@ COEFFICIENT_SCHEMA = "term_name string, coef double, std_error double, t_value d
 
 def fit_ols(spark: SparkSession, frame: DataFrame, y: str) -> tuple[DataFrame, list[tuple]]:
     """OLS of ``y`` on the model terms; coefficient table and (name, type, label) of kept terms."""
-    rows = model_rows(frame, y)
+    rows = stored(model_rows(frame, y), "model_rows")
     levels = rows.agg(F.collect_set("programme_name").alias("n"), F.collect_set("day").alias("d"),
                       F.collect_set("start_hour").alias("h"), F.collect_set("term").alias("t")).collect()[0]
     design = Design(levels["n"], levels["d"], levels["h"], levels["t"])

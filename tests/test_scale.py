@@ -27,3 +27,9 @@ def plan(df) -> str:
 def test_imputation_reads_finished_statistics(raw):
     dated = cleaning.with_calendar(raw)
     assert "Aggregate" not in plan(cleaning.impute_volunteers(dated)) and cleaning.impute_volunteers(dated).count() == 200
+
+
+def test_equal_activities_are_one_model_row(raw):
+    frame = regression.regression_frame(cleaning.with_calendar(raw))
+    rows = regression.model_rows(frame, "child_participants").collect()
+    assert [(r["n"], r["y"], r["yy"]) for r in rows] == [(100, 500.0, 3300.0)]
