@@ -29,6 +29,12 @@ def test_imputation_reads_finished_statistics(raw):
     assert "Aggregate" not in plan(cleaning.impute_volunteers(dated)) and cleaning.impute_volunteers(dated).count() == 200
 
 
+def test_rows_are_dealt_before_they_are_sorted(raw):
+    steps = plan(quality.latest_activity_rows(raw.union(raw)))
+    assert steps.rindex("Exchange hashpartitioning(activity_id") > steps.rindex("Sort [activity_id")
+    assert quality.latest_activity_rows(raw.union(raw)).count() == 200
+
+
 def test_equal_activities_are_one_model_row(raw):
     frame = regression.regression_frame(cleaning.with_calendar(raw))
     rows = regression.model_rows(frame, "child_participants").collect()
