@@ -35,6 +35,15 @@ def test_rows_are_dealt_before_they_are_sorted(raw):
     assert quality.latest_activity_rows(raw.union(raw)).count() == 200
 
 
+def test_quality_report_counts_equal_rows_after_dealing_them(raw):
+    report = quality.activity_quality_report(raw.union(raw))
+    assert {r["check"]: r["rows"] for r in report.collect()} == {
+        "bad_date": 0, "null_time": 0, "end_before_start": 0, "not_a_session": 0, "repeated_row": 200, "repeated_activity_id": 200,
+        "missing_volunteers_2019_on": 200, "untidy_programme_name": 0}
+    steps = plan(report)
+    assert steps.rindex("Exchange hashpartitioning(activity_id") > steps.rindex("HashAggregate(keys=[activity_id")
+
+
 def test_equal_activities_are_one_model_row(raw):
     frame = regression.regression_frame(cleaning.with_calendar(raw))
     rows = regression.model_rows(frame, "child_participants").collect()
