@@ -49,5 +49,6 @@ def quarantined_activity(parsed: DataFrame) -> DataFrame:
 def write_activity_export(raw: DataFrame, activity_path: str, quarantine_path: str) -> None:
     """Write the valid rows partitioned by year and the quarantine, replacing earlier output."""
     parsed = with_parsed_date(raw)
-    valid_activity(parsed).write.mode("overwrite").partitionBy("year").parquet(activity_path)
+    # The writer sorts every task's rows by year; dealt by year in parts of bounded size, no task sorts all it read.
+    valid_activity(parsed).hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(activity_path)
     quarantined_activity(parsed).write.mode("overwrite").parquet(quarantine_path)

@@ -44,6 +44,11 @@ def test_quality_report_counts_equal_rows_after_dealing_them(raw):
     assert steps.rindex("Exchange hashpartitioning(activity_id") > steps.rindex("HashAggregate(keys=[activity_id")
 
 
+def test_export_gathers_the_rows_of_a_year(raw, tmp_path):
+    export.write_activity_export(raw.repartition(20), f"{tmp_path}/activity", f"{tmp_path}/quarantine")
+    assert len(glob.glob(f"{tmp_path}/activity/year=2018/*.parquet")) == 1
+
+
 def test_equal_activities_are_one_model_row(raw):
     frame = regression.regression_frame(cleaning.with_calendar(raw))
     rows = regression.model_rows(frame, "child_participants").collect()
