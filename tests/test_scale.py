@@ -53,3 +53,12 @@ def test_equal_activities_are_one_model_row(raw):
     frame = regression.regression_frame(cleaning.with_calendar(raw))
     rows = regression.model_rows(frame, "child_participants").collect()
     assert [(r["n"], r["y"], r["yy"]) for r in rows] == [(100, 500.0, 3300.0)]
+
+
+def test_batch_segments_every_year_once(spark, raw, monkeypatch):
+    made = []
+    monkeypatch.setattr(jobs, "_segments_of", lambda spark, hyf, year: made.append(year) or spark.createDataFrame(
+        [(1, year, 1)], "hub_random_id long, year int, cluster int"))
+    tables = jobs.batch_tables(spark, cleaning.clean_activity(raw))
+    assert tables["hub_segments"]().count() == 4 and tables["segment_profile"]() is not None
+    assert sorted(made) == [2016, 2017, 2018, 2019]
