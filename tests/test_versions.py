@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hubsight.operators import cleaning
 from hubsight.plans import jobs
@@ -38,6 +39,14 @@ def test_clean_table_is_sorted_and_split_by_year(spark, small_dir):
         assert keys == sorted(keys)
 
 
+def test_large_table_is_sorted_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(versions, "SORTED_ROWS", 100, raising=False)
+    path = new_work_path(spark, "sorted")
+    versions.write_sorted(spark.range(1000).select((-F.col("id")).alias("n")), path, [F.asc("n")])
+    parts = [pq.read_table(file)["n"].to_pylist() for file in sorted(glob.glob(f"{path}/*.parquet"))]
+    assert len(parts) >= 10 and max(map(len, parts)) <= 200 and sum(parts, []) == list(range(-999, 1))
+
+
 def test_empty_input(spark):
     data_dir = new_work_path(spark, "no_rows")
     raw = spark.createDataFrame([], ACTIVITY_RAW_SCHEMA)
