@@ -271,6 +271,14 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_words_scored_together_score_as_alone():
+    models = language.fit({"en": ["the stone in the river", "a letter"], "de": ["der Stein im Fluss", "ein Brief"]}, ["▁the", "st", "ein", "▁e", "er", "ter"])
+    words = ["stein", "river", "ﬀ", "e" * 40, "letter" * 20, "the"]
+    models.remember(words)
+    for word in words:
+        assert models.scores[models[word]] == pytest.approx(models.log_probability("▁" + word))
+
+
 def test_resampling_prefers_the_target(spark):
     good = [(i, invented(i, 40)) for i in range(60)]
     poor = [(100 + i, invented(i, 40, "buy cheap now click")) for i in range(40)]
