@@ -238,6 +238,13 @@ def test_tokens_equal_the_library(spark, docs):
     assert {r["doc_id"]: r["decoded"] for r in rows}[7] == "one two " and len(rows) == docs.count()
 
 
+def test_short_words_equal_the_stream():
+    transducer = bpe.Transducer(tokenizer_definition())
+    for word in ["river", "windowgardens", "cióndoque", "x" * 40, "'s", "7", "zzqxj"]:
+        spelled = "".join(map(transducer.bytes.__getitem__, word.encode()))
+        assert transducer._short(spelled) == transducer.words[word] == tuple(transducer.ids[t] for t in transducer.stream([spelled]))
+
+
 def test_digests_of_decoded_text(spark, tmp_path):
     spark.createDataFrame([(1, "Grüße, 🤖"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r["doc_id"]: r for r in token_digests(spark, str(tmp_path)).collect()}
