@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hubsight.llm import archive, bpe, language, lines, mixing, quality, resampling, simhash, urls, vectors
+from hubsight.llm import archive, bpe, language, lines, mixing, neighbours, quality, resampling, simhash, urls, vectors
 from hubsight.llm.queries import token_digests, tokenizer_definition
 from hubsight.session import new_work_path, stored
 
@@ -114,6 +114,19 @@ def test_similar_lines_are_found(spark):
     assert sum(gone for _, gone in similar) >= 0.98 * len(similar)
 
 
+def test_rows_with_one_common_key_are_not_all_compared(spark):
+    """Made-up rows all share one key, and five more with a partner; partners are found without comparing all rows."""
+    keys = F.array(F.lit(-1), *[F.floor(F.col("id") / 2) * 10 + i for i in range(5)]).cast("array<long>")
+    rows, compared = spark.range(200).select("id", F.lit(0).alias("mark"), keys.alias("keys")), []
+
+    def partners(pairs):
+        compared.extend(pairs.collect())
+        return pairs.filter("floor(a / 2) = floor(b / 2)")
+    found = neighbours.near_groups(rows, F.col("keys"), lambda x, y: x == y, partners, F.lit(5)).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i - 1 for i in range(1, 200, 2)}
+    assert len(compared) == 100
+
+
 def test_fingerprints_use_the_same_bits_at_every_length(spark):
     rows = spark.createDataFrame([([-1] * n,) for n in (1, 63, 64, 255, 256, 1000)], "h array<long>")
     assert {r[0] for r in rows.select(lines._fingerprint("h")).collect()} == {(1 << 62) - 1}
