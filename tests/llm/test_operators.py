@@ -127,6 +127,41 @@ def test_rows_with_one_common_key_are_not_all_compared(spark):
     assert len(compared) == 100
 
 
+def test_rows_with_few_keys_are_looked_up_by_two_at_a_time(spark):
+    """Made-up rows have three keys each, all common to many; only those that share two of them are compared."""
+    i = F.col("id")
+    row = F.floor(i / 2)
+    keys = F.array(row % 10, 100 + F.floor(row / 10) % 10, 200 + F.floor(row / 100) + 2 * (i % 2)).cast("array<long>")
+    rows, compared = spark.range(400).select("id", F.lit(0).alias("mark"), keys.alias("keys")), []
+
+    def partners(pairs):
+        compared.extend(pairs.collect())
+        return pairs.filter("floor(a / 2) = floor(b / 2)")
+    found = neighbours.near_groups(rows, F.col("keys"), lambda x, y: x == y, partners, F.lit(5)).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i - 1 for i in range(1, 400, 2)}
+    assert len(compared) < 20 * 400, "comparing all rows that share a key takes over 30,000"
+
+
+def test_distances_run_in_spark_alone(spark, capsys):
+    pairs = spark.createDataFrame([("a b", "a c")], "x string, y string")
+    pairs.select(lines._distance_by_parts("x", "y"), lines._sum_of_parts("x", "y", 64)).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_small_parts_add_up_to_no_less_than_the_distance(spark):
+    """Made-up lines with words changed, put in and left out, and unlike ones."""
+    rows = []
+    for seed in range(40):
+        line, other = invented(seed, 100 + 5 * seed).split(), invented(100 + seed, 200).split()
+        changed = [o if i % 30 == 7 else w for i, (w, o) in enumerate(zip(line, other))]
+        changed[40:40 + seed % 3] = other[:seed % 4]
+        rows.append((" ".join(line[:len(changed)]), " ".join(changed if seed % 4 else other), seed % 4 > 0))
+    found = spark.createDataFrame(rows, "x string, y string, near boolean").select(
+        "near", F.length("x").alias("n"), F.levenshtein("x", "y").alias("whole"), lines._sum_of_parts("x", "y", 64).alias("parts")).collect()
+    assert all(r["parts"] >= r["whole"] for r in found)
+    assert all(r["parts"] <= 0.2 * r["n"] for r in found if r["near"])
+
+
 def test_fingerprints_use_the_same_bits_at_every_length(spark):
     rows = spark.createDataFrame([([-1] * n,) for n in (1, 63, 64, 255, 256, 1000)], "h array<long>")
     assert {r[0] for r in rows.select(lines._fingerprint("h")).collect()} == {(1 << 62) - 1}
